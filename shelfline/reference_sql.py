@@ -1,10 +1,31 @@
-"""DuckDB SQL that states what some jobs return, over the raw tables as views.
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
-Used by the tests as an independent check of the Spark plans.
+Each statement reads the raw tables as views under their own names.  The
+statements live beside the code of the jobs they describe; this module
+only gathers them by job name.
 """
 
 from __future__ import annotations
 
+from shelfline.operators import listings_sql as L
+
 
 def all_sql() -> dict[str, str]:
-    return {}
+    return {
+        "item_rows": L.ITEM_ROWS_SQL,
+        "corrupt_categories": L.CORRUPT_CATEGORIES_SQL,
+        "pull_counts": L.PULL_COUNTS_SQL,
+        "missing_pages": L.MISSING_PAGES_SQL,
+        "late_replies": L.LATE_REPLIES_SQL,
+        "dedup_replays": L.DEDUP_REPLAYS_SQL,
+        "multi_category_items": L.MULTI_CATEGORY_ITEMS_SQL,
+        "upc_conflicts": L.UPC_CONFLICTS_SQL,
+        "first_seen_items": L.FIRST_SEEN_ITEMS_SQL,
+        "price_changes": L.PRICE_CHANGES_SQL,
+        "stock_transitions": L.STOCK_TRANSITIONS_SQL,
+        "menu_stock_rate": L.MENU_STOCK_RATE_SQL,
+        "price_stats_by_category": L.PRICE_STATS_BY_CATEGORY_SQL,
+        "approx_distinct_items": L.APPROX_DISTINCT_ITEMS_SQL,
+        "unseen_catalog_items": L.UNSEEN_CATALOG_ITEMS_SQL,
+        "count_new_rows": L.COUNT_NEW_ROWS_SQL,
+    }
