@@ -8,6 +8,8 @@ only gathers them by job name.
 from __future__ import annotations
 
 from shelfline.operators import listings_sql as L
+from shelfline.operators import merge_sql as M
+from shelfline.operators import trending_sql as T
 
 
 def all_sql() -> dict[str, str]:
@@ -28,4 +30,17 @@ def all_sql() -> dict[str, str]:
         "approx_distinct_items": L.APPROX_DISTINCT_ITEMS_SQL,
         "unseen_catalog_items": L.UNSEEN_CATALOG_ITEMS_SQL,
         "count_new_rows": L.COUNT_NEW_ROWS_SQL,
+        "update_by_sku": M.UPDATE_BY_SKU_SQL,
+        "update_by_name_upc": M.UPDATE_BY_NAME_UPC_SQL,
+        "backfill_levels": M.BACKFILL_LEVELS_SQL,
+        "catalog_violations": M.CATALOG_VIOLATIONS_SQL,
+        "site_upc_overlap": M.SITE_UPC_OVERLAP_SQL,
+        "pulled_categories": M.PULLED_CATEGORIES_SQL,
+        "latest_category": M.LATEST_CATEGORY_SQL,
+        "upc_categories": M.UPC_CATEGORIES_SQL,
+        "dedup_products": M.DEDUP_PRODUCTS_SQL,
+        "trending_rank_changes": T.TRENDING_RANK_CHANGES_SQL,
+        "trending_streaks": T.TRENDING_STREAKS_SQL,
+        "trending_catalog_gaps": T.TRENDING_CATALOG_GAPS_SQL,
+        "trending_price_gap": T.TRENDING_PRICE_GAP_SQL,
     }
