@@ -8,3 +8,12 @@ Every job is a DataFrame plan; nothing is collected to the driver.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (the text-key UDF,
+# the stateful stock-alert function) are shipped by value, so executors
+# need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
