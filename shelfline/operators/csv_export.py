@@ -22,13 +22,14 @@ CSV_OPTIONS = {
 
 
 def write_products_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "true")
-     .option("nullValue", None).option("emptyValue", '""').csv(path))
+    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""')
+     .csv(path))
 
 
 def read_products_csv(spark, path: str, schema) -> DataFrame:
+    # no null marker on read: only an unquoted empty field is NULL, a quoted one is ''
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("nullValue", None).option("emptyValue", "").option("mode", "FAILFAST").csv(path))
+            .option("nullValue", None).option("mode", "FAILFAST").csv(path))
 
 
 def roundtrip(df: DataFrame, path: str) -> DataFrame:

@@ -32,8 +32,9 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row; NULL stays distinguishable from '' (written as an unquoted empty field)."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("nullValue", None).option("emptyValue", '""').csv(path))
+    from shelfline.operators.csv_export import write_products_csv
+
+    write_products_csv(df, path)
 
 
 def _fs(spark: SparkSession, path: str):
