@@ -44,13 +44,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     doc = F.try_parse_json("body")
     parsed = pages.withColumn("doc", doc)
-    tp = F.variant_get("doc", "$.totalPages", "variant")
-    return (
-        parsed.withColumn("is_json", F.col("doc").isNotNull())
-        .withColumn("items", F.try_variant_get("doc", "$.items", "array<variant>"))
-        .withColumn("total_pages", F.when(is_number(tp), F.floor(field(F.col("doc"), "totalPages", "double")).try_cast("int")))
-        .withColumn("next_page", F.when(F.schema_of_variant(F.variant_get("doc", "$.nextPage", "variant")) == "STRING",
-                                        field(F.col("doc"), "nextPage", "string")))
+    d = F.col("doc")
+    tp = F.variant_get(d, "$.totalPages", "variant")
+    nxt = F.variant_get(d, "$.nextPage", "variant")
+    return parsed.select(
+        "*",
+        d.isNotNull().alias("is_json"),
+        F.try_variant_get(d, "$.items", "array<variant>").alias("items"),
+        F.when(is_number(tp), F.floor(field(d, "totalPages", "double")).try_cast("int")).alias("total_pages"),
+        F.when(F.schema_of_variant(nxt) == "STRING", field(d, "nextPage", "string")).alias("next_page"),
     )
 
 
@@ -107,9 +109,27 @@ def listing_status(parsed: DataFrame) -> DataFrame:
     )
 
 
-def intact_pages(pages: DataFrame) -> DataFrame:
+def parsed_distinct_pages(pages: DataFrame, materialize: bool = True) -> DataFrame:
+    """De-duplicated pages, parsed, without the body text.
+
+    With ``materialize`` the parsed pages are written once to the shared
+    checkpoint folder: the listing check and the item explode both read
+    that binary form instead of parsing every JSON body twice, and the
+    lineage (scan, replay shuffle, parse) is cut, so a lost executor later
+    does not force a re-parse.
+    """
+    parsed = parse_pages(distinct_pages(pages)).drop("body", "doc")
+    if materialize:
+        from shelfline.session import checkpoint_dir
+
+        checkpoint_dir(parsed.sparkSession)
+        parsed = parsed.checkpoint(eager=True)
+    return parsed
+
+
+def intact_pages(pages: DataFrame, materialize: bool = True) -> DataFrame:
     """Parsed, de-duplicated pages of intact listings, only the counted pages 1..T."""
-    parsed = parse_pages(distinct_pages(pages))
+    parsed = parsed_distinct_pages(pages, materialize)
     status = listing_status(parsed).where("intact").select(*LISTING_KEY, "pages_expected")
     return (
         parsed.join(status, LISTING_KEY, "inner")
@@ -118,13 +138,15 @@ def intact_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def listing_items(pages: DataFrame) -> DataFrame:
+def listing_items(pages: DataFrame, intact: DataFrame | None = None) -> DataFrame:
     """One row per item object on a counted page of an intact listing.
 
     Columns: run_id, category_id, page_no, position (1-based), fetched_at,
     landed_at, item (variant).  An item listed in two categories gives two rows.
+    ``intact`` may pass an already computed :func:`intact_pages` result.
     """
-    return intact_pages(pages).select(
+    ok = intact if intact is not None else intact_pages(pages)
+    return ok.select(
         "run_id", "category_id", "page_no", "fetched_at", "landed_at",
         F.posexplode("items").alias("pos", "item"),
     ).select(

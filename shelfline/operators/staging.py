@@ -66,10 +66,10 @@ def with_missing(items: DataFrame, required: list[str]) -> DataFrame:
     return items.withColumn("missing_keys", missing_keys(F.col("item"), required))
 
 
-def staged_rows(pages: DataFrame, runs: list[int] | None = None) -> DataFrame:
+def staged_rows(pages: DataFrame, runs: list[int] | None = None, intact: DataFrame | None = None) -> DataFrame:
     """Staging rows of intact listings, with the page's fetched_at and landed_at kept
     for ordering (arrival order: run_id, fetched_at, category_id, page_no, position)."""
-    items = listing_items(_only_runs(pages, runs))
+    items = listing_items(_only_runs(pages, runs), intact)
     kept = with_missing(items, REFRESH_REQUIRED).where(F.size("missing_keys") == 0)
     item = F.col("item")
     cols = _common_columns(item, F.col("fetched_at"))
@@ -94,16 +94,17 @@ def _only_runs(pages: DataFrame, runs: list[int] | None) -> DataFrame:
     return pages if runs is None else pages.where(F.col("run_id").isin(list(runs)))
 
 
-def listing_rejects(pages: DataFrame, profile: str, required: list[str]) -> DataFrame:
+def listing_rejects(pages: DataFrame, profile: str, required: list[str],
+                    intact: DataFrame | None = None) -> DataFrame:
     """Items of intact listings lacking a required key, with the missing key names."""
-    items = with_missing(listing_items(pages), required)
+    items = with_missing(listing_items(pages, intact), required)
     return items.where(F.size("missing_keys") > 0).select(
         F.lit(profile).alias("profile"), "run_id", "category_id", "page_no",
         F.lit(None).cast("bigint").alias("snapshot_id"), "position",
         field(F.col("item"), "itemId", "bigint").alias("item_id"), "missing_keys")
 
 
-def initial_products(pages: DataFrame) -> DataFrame:
+def initial_products(pages: DataFrame, intact: DataFrame | None = None) -> DataFrame:
     """Flat product rows of the initial load, one per kept item of an intact listing.
 
     ``index`` is the 0-based rank of kept rows within the listing by page
@@ -112,7 +113,7 @@ def initial_products(pages: DataFrame) -> DataFrame:
     rank within the page needs no shuffle), and only the narrow per-page
     counts are summed per listing to give each page its offset.
     """
-    pages_ok = intact_pages(pages)
+    pages_ok = intact if intact is not None else intact_pages(pages)
     kept_expr = "filter(items, x -> " + " AND ".join(
         f"variant_get(x, '$.{k}', 'variant') IS NOT NULL" for k in INITIAL_REQUIRED) + ")"
     with_kept = pages_ok.select("run_id", "category_id", "page_no", "fetched_at",
@@ -143,9 +144,9 @@ def initial_products(pages: DataFrame) -> DataFrame:
     )
 
 
-def initial_rejects(pages: DataFrame) -> DataFrame:
-    return listing_rejects(pages, "initial", INITIAL_REQUIRED)
+def initial_rejects(pages: DataFrame, intact: DataFrame | None = None) -> DataFrame:
+    return listing_rejects(pages, "initial", INITIAL_REQUIRED, intact)
 
 
-def refresh_rejects(pages: DataFrame) -> DataFrame:
-    return listing_rejects(pages, "refresh", REFRESH_REQUIRED)
+def refresh_rejects(pages: DataFrame, intact: DataFrame | None = None) -> DataFrame:
+    return listing_rejects(pages, "refresh", REFRESH_REQUIRED, intact)

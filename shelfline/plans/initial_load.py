@@ -12,8 +12,10 @@ from __future__ import annotations
 import argparse
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.operators.listings import intact_pages
 from shelfline.operators.staging import initial_products, initial_rejects
 from shelfline.operators.taxonomy import load_taxonomy
 from shelfline.sources import sinks, tables
@@ -26,9 +28,12 @@ def run(spark: SparkSession, tree_path: str, pages_path: str, out_dir: str) -> D
     taxonomy = load_taxonomy(trees)
     sinks.replace_table(taxonomy, os.path.join(out_dir, "taxonomy"))
     sinks.export_csv(spark.read.parquet(os.path.join(out_dir, "taxonomy")), os.path.join(out_dir, "taxonomy_csv"))
-    sinks.append_table(initial_rejects(pages), os.path.join(out_dir, "rejects"))
+    # intact pages feed both the rejects and the products: parse and check them once
+    intact = intact_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    sinks.append_table(initial_rejects(pages, intact), os.path.join(out_dir, "rejects"))
     batch = os.path.join(out_dir, "products_batch")
-    sinks.replace_table(initial_products(pages), batch)
+    sinks.replace_table(initial_products(pages, intact), batch)
+    intact.unpersist()
     written = spark.read.parquet(batch)
     sinks.append_table(written.drop("run_id"), os.path.join(out_dir, "products"))
     sinks.export_csv(written.drop("run_id", "index"), os.path.join(out_dir, "products_csv"))

@@ -15,10 +15,12 @@ from __future__ import annotations
 import argparse
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import merge
+from shelfline.operators.listings import intact_pages
 from shelfline.operators.staging import refresh_rejects, staged_rows
 from shelfline.operators.taxonomy import TAXONOMY_COLUMNS, numbered_nodes, valid_trees
 from shelfline.sources import sinks, tables
@@ -41,8 +43,9 @@ def first_run(pages: DataFrame) -> int | None:
     return pages.agg(F.min("run_id")).first()[0]
 
 
-def refreshed_catalog(catalog: DataFrame, pages: DataFrame, run_id: int) -> DataFrame:
-    staged = staged_rows(pages, [run_id])
+def refreshed_catalog(catalog: DataFrame, pages: DataFrame, run_id: int,
+                      intact: DataFrame | None = None) -> DataFrame:
+    staged = staged_rows(pages, [run_id], intact)
     return merge.backfill_levels(merge.upsert_by_sku(catalog, staged))
 
 
@@ -55,11 +58,16 @@ def run(spark: SparkSession, data_dir: str, catalog_path: str, out_dir: str, run
     if run_id is not None:
         taxonomy = numbered_nodes(tree_for_run(trees, pages, run_id)).select(*TAXONOMY_COLUMNS)
         sinks.replace_table(taxonomy, os.path.join(out_dir, "taxonomy"))
-        sinks.append_table(refresh_rejects(pages.where(F.col("run_id") == run_id)), os.path.join(out_dir, "rejects"))
-        nxt = refreshed_catalog(catalog, pages, run_id)
+        run_pages = pages.where(F.col("run_id") == run_id)
+        # the run's intact pages feed both the rejects and the staging: parse and check them once
+        intact = intact_pages(run_pages).persist(StorageLevel.MEMORY_AND_DISK)
+        sinks.append_table(refresh_rejects(run_pages, intact), os.path.join(out_dir, "rejects"))
+        nxt = refreshed_catalog(catalog, run_pages, run_id, intact)
     else:
         nxt = merge.backfill_levels(catalog)
     path = sinks.write_version(nxt, os.path.join(out_dir, "catalog"))
+    if run_id is not None:
+        intact.unpersist()
     return spark.read.schema(tables.CATALOG).parquet(path)
 
 
