@@ -336,3 +336,11 @@ def trending_catalog_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trending_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return trending.trending_price_gap(tables.trend_replies(spark, base_dir), tables.product_catalog(spark, base_dir))
+
+
+# --- menu classifier -----------------------------------------------------------
+
+def category_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfline.operators.classifier import category_classifier as classify
+
+    return classify(_items(spark, base_dir), taxonomy.load_taxonomy(tables.tree_replies(spark, base_dir)))
