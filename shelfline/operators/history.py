@@ -1,10 +1,10 @@
 """Per-item histories over the listings: sightings, changes and versions.
 
 Sightings are item rows with an item id, ordered per item by the page's
-fetched_at, then arrival (run_id, category_id, page_no, position).  Each
-report is a window partitioned by item id: an item's sightings number at
-most one per listing page it appears on, so the per-item partition stays
-bounded by the number of pulls, not by the data volume.
+fetched_at, then arrival (run_id, category_id, page_no, position).  No
+report gathers one item's sightings in one task: each sighting gets a
+per-item sequence number from a bucketed running count, and the previous
+sighting is found with an equi-join on (item, sequence - 1).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.scalars import in_stock_flag
+from shelfline.operators.ordered import sequence_within, sum_before, with_previous
 
 SIGHTING_ORDER = ["fetched_at", "run_id", "category_id", "page_no", "position"]
 
@@ -21,14 +22,14 @@ def sightings(items: DataFrame) -> DataFrame:
     return items.where(F.col("item_id").isNotNull())
 
 
-def _by_item():
-    return Window.partitionBy("item_id").orderBy(*SIGHTING_ORDER)
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Per-item sequence number ``seq`` in sighting order, bucketed by fetch hour."""
+    return sequence_within(rows, ["item_id"], SIGHTING_ORDER, "seq", F.date_trunc("hour", "fetched_at"))
 
 
 def price_changes(items: DataFrame) -> DataFrame:
-    priced = sightings(items).where(F.col("sale_price").isNotNull())
-    prev = F.lag("sale_price").over(_by_item())
-    j = priced.withColumn("old_price", prev)
+    priced = _numbered(sightings(items).where(F.col("sale_price").isNotNull()))
+    j = with_previous(priced, ["item_id"], "seq", ["sale_price"]).withColumnRenamed("prev_sale_price", "old_price")
     changed = j.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("sale_price")))
     pct = F.when(F.col("old_price") != 0,
                  (F.col("sale_price").cast("double") - F.col("old_price").cast("double"))
@@ -38,31 +39,31 @@ def price_changes(items: DataFrame) -> DataFrame:
 
 
 def stock_transitions(items: DataFrame) -> DataFrame:
-    s = sightings(items).withColumn("flag", in_stock_flag("stock"))
-    j = s.withColumn("from_flag", F.lag("flag").over(_by_item()))
-    return j.where(F.col("from_flag").isNotNull() & (F.col("from_flag") != F.col("flag"))).select(
-        "item_id", "fetched_at", "run_id", "category_id", F.col("from_flag").cast("int"),
+    s = _numbered(sightings(items).withColumn("flag", in_stock_flag("stock")))
+    j = with_previous(s, ["item_id"], "seq", ["flag"])
+    return j.where(F.col("prev_flag").isNotNull() & (F.col("prev_flag") != F.col("flag"))).select(
+        "item_id", "fetched_at", "run_id", "category_id", F.col("prev_flag").cast("int").alias("from_flag"),
         F.col("flag").cast("int").alias("to_flag"))
 
 
 def item_history(items: DataFrame) -> DataFrame:
     """One row per item and maximal stretch of sightings with equal (name, price, flag, upc)."""
-    s = sightings(items).withColumn("in_store", in_stock_flag("stock"))
-    state = F.struct("name", "sale_price", "in_store", "upc")
-    w = _by_item()
-    marked = s.withColumn("state", state).withColumn(
-        "new_run", F.coalesce(~F.lag("state").over(w).eqNullSafe(F.col("state")), F.lit(True)))
-    grouped = marked.withColumn("run_no", F.sum(F.col("new_run").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = grouped.groupBy("item_id", "run_no").agg(
-        F.min_by(F.struct(*SIGHTING_ORDER, "name", "sale_price", "in_store", "upc"),
-                 F.struct(*SIGHTING_ORDER)).alias("f"),
+    s = _numbered(sightings(items).withColumn("in_store", in_stock_flag("stock"))
+                  .withColumn("state", F.struct("name", "sale_price", "in_store", "upc")))
+    j = with_previous(s, ["item_id"], "seq", ["state"])
+    starts = j.withColumn("new_run", F.when(F.col("seq") == 1, F.lit(1)).otherwise(
+        (~F.col("prev_state").eqNullSafe(F.col("state"))).cast("int")))
+    # run number: stretches started so far, the current one included
+    runs = sum_before(starts, ["item_id"], SIGHTING_ORDER, "new_run", "run_no", F.date_trunc("hour", "fetched_at")) \
+        .withColumn("run_no", F.col("run_no") + F.col("new_run"))
+    per_run = runs.groupBy("item_id", "run_no").agg(
+        F.min_by(F.struct("fetched_at", "state"), F.col("seq")).alias("f"),
         F.count(F.lit(1)).alias("sightings"))
-    nxt = F.lead("f.fetched_at").over(Window.partitionBy("item_id").orderBy("run_no"))
-    return runs.select(
-        "item_id", F.col("f.fetched_at").alias("valid_from"), nxt.alias("valid_to"),
-        F.col("f.name").alias("name"), F.col("f.sale_price").alias("sale_price"),
-        F.col("f.in_store").cast("int").alias("in_store"), F.col("f.upc").alias("upc"), "sightings")
+    nxt = per_run.select("item_id", (F.col("run_no") - 1).alias("run_no"), F.col("f.fetched_at").alias("valid_to"))
+    return per_run.join(nxt, ["item_id", "run_no"], "left").select(
+        "item_id", F.col("f.fetched_at").alias("valid_from"), "valid_to",
+        F.col("f.state.name").alias("name"), F.col("f.state.sale_price").alias("sale_price"),
+        F.col("f.state.in_store").cast("int").alias("in_store"), F.col("f.state.upc").alias("upc"), "sightings")
 
 
 def first_seen_items(items: DataFrame) -> DataFrame:

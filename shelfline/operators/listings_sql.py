@@ -180,3 +180,27 @@ SELECT run_id, CAST(count(*) AS BIGINT) AS staged_rows,
        CAST(count(DISTINCT item_id) FILTER (WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT n FROM skus WHERE n IS NOT NULL)) AS BIGINT) AS new_items
 FROM staged GROUP BY run_id
 """
+
+ITEM_HISTORY_SQL = ITEM_CTES + """
+, s AS (
+  SELECT item_id, fetched_at, run_id, category_id, page_no, position, name, sale_price, flag, upc,
+         row_number() OVER (PARTITION BY item_id ORDER BY fetched_at, run_id, category_id, page_no, position) AS seq
+  FROM ir WHERE item_id IS NOT NULL
+), m AS (
+  SELECT *, CASE WHEN lag(name) OVER w IS NOT DISTINCT FROM name
+                  AND lag(sale_price) OVER w IS NOT DISTINCT FROM sale_price
+                  AND lag(flag) OVER w IS NOT DISTINCT FROM flag
+                  AND lag(upc) OVER w IS NOT DISTINCT FROM upc AND seq > 1 THEN 0 ELSE 1 END AS new_run
+  FROM s WINDOW w AS (PARTITION BY item_id ORDER BY seq)
+), r AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY item_id ORDER BY seq) AS run_no FROM m
+), g AS (
+  SELECT item_id, run_no, arg_min(fetched_at, seq) AS valid_from, arg_min(name, seq) AS name,
+         arg_min(sale_price, seq) AS sale_price, arg_min(flag, seq) AS in_store, arg_min(upc, seq) AS upc,
+         count(*) AS sightings
+  FROM r GROUP BY item_id, run_no
+)
+SELECT item_id, valid_from, lead(valid_from) OVER (PARTITION BY item_id ORDER BY run_no) AS valid_to,
+       name, sale_price, CAST(in_store AS INTEGER) AS in_store, upc, CAST(sightings AS BIGINT) AS sightings
+FROM g
+"""

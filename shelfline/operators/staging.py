@@ -9,13 +9,17 @@ stopping the run (a JSON null counts as present).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.scalars import FEED_SITE, in_stock_flag, minute_stamp, path_levels_null
 from shelfline.operators.listings import LISTING_KEY, intact_pages, listing_items
+from shelfline.operators.ordered import sum_before
 from shelfline.operators.variant import field, json_bag, missing_keys
 
+# pages per block when summing a listing's page counts
+PAGE_BLOCK = 1024
+
 # Keys each job reads unconditionally from an item.
 REFRESH_REQUIRED = ["stock", "name"]
 INITIAL_REQUIRED = ["stock", "name", "parentItemId", "productTrackingUrl", "rhid", "bundle",
@@ -118,13 +122,10 @@ def initial_products(pages: DataFrame, intact: DataFrame | None = None) -> DataF
         f"variant_get(x, '$.{k}', 'variant') IS NOT NULL" for k in INITIAL_REQUIRED) + ")"
     with_kept = pages_ok.select("run_id", "category_id", "page_no", "fetched_at",
                                 F.expr(kept_expr).alias("kept"))
-    offsets = (
-        with_kept.select(*LISTING_KEY, "page_no", F.size("kept").alias("n_kept"))
-        .withColumn("offset", F.coalesce(F.sum("n_kept").over(
-            Window.partitionBy(*LISTING_KEY).orderBy("page_no")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select(*LISTING_KEY, "page_no", "offset")
-    )
+    offsets = sum_before(
+        with_kept.select(*LISTING_KEY, "page_no", F.size("kept").alias("n_kept")),
+        LISTING_KEY, ["page_no"], "n_kept", "offset", F.floor(F.col("page_no") / PAGE_BLOCK),
+    ).select(*LISTING_KEY, "page_no", "offset")
     exploded = with_kept.select("run_id", "category_id", "page_no", "fetched_at",
                                 F.posexplode("kept").alias("rank_in_page", "item"))
     rows = exploded.join(offsets, [*LISTING_KEY, "page_no"])

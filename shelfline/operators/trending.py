@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.scalars import FEED_SITE, minute_stamp, sku_number, text_key
+from shelfline.operators.sequence import consecutive_ids
 from shelfline.operators.staging import TRENDING_REQUIRED
 from shelfline.operators.variant import field, json_text, missing_keys
 
@@ -78,11 +79,11 @@ def trending_rejects(replies: DataFrame) -> DataFrame:
 def snapshot_sequence(rows: DataFrame) -> DataFrame:
     """Snapshots having at least one trending row, numbered 1..n by fetched_at then snapshot_id.
 
-    One row per snapshot, so the numbering window covers only the (small)
-    snapshot list, never the item rows.
+    One row per snapshot (never the item rows); the numbering uses the
+    distributed consecutive-id assignment rather than a global window.
     """
     snaps = rows.groupBy("snapshot_id").agg(F.min("fetched_at").alias("fetched_at"))
-    return snaps.withColumn("seq", F.row_number().over(Window.orderBy("fetched_at", "snapshot_id")))
+    return consecutive_ids(snaps, ["fetched_at", "snapshot_id"], 1, "seq")
 
 
 def _item_presence(rows: DataFrame) -> DataFrame:

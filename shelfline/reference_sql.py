@@ -30,6 +30,7 @@ def all_sql() -> dict[str, str]:
         "approx_distinct_items": L.APPROX_DISTINCT_ITEMS_SQL,
         "unseen_catalog_items": L.UNSEEN_CATALOG_ITEMS_SQL,
         "count_new_rows": L.COUNT_NEW_ROWS_SQL,
+        "item_history": L.ITEM_HISTORY_SQL,
         "update_by_sku": M.UPDATE_BY_SKU_SQL,
         "update_by_name_upc": M.UPDATE_BY_NAME_UPC_SQL,
         "backfill_levels": M.BACKFILL_LEVELS_SQL,
