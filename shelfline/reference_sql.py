@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from shelfline.operators import listings_sql as L
 from shelfline.operators import merge_sql as M
+from shelfline.operators import taxonomy_sql as X
 from shelfline.operators import trending_sql as T
 
 
@@ -44,4 +45,15 @@ def all_sql() -> dict[str, str]:
         "trending_streaks": T.TRENDING_STREAKS_SQL,
         "trending_catalog_gaps": T.TRENDING_CATALOG_GAPS_SQL,
         "trending_price_gap": T.TRENDING_PRICE_GAP_SQL,
+        "load_taxonomy": X.LOAD_TAXONOMY_SQL,
+        "leaf_categories": X.LEAF_CATEGORIES_SQL,
+        "order_categories": X.ORDER_CATEGORIES_SQL,
+        "category_ancestors": X.CATEGORY_ANCESTORS_SQL,
+        "taxonomy_violations": X.TAXONOMY_VIOLATIONS_SQL,
+        "pending_categories": X.PENDING_CATEGORIES_SQL,
+        "search_quality": X.SEARCH_QUALITY_SQL,
+        "resume_categories": X.RESUME_CATEGORIES_SQL,
+        "subtree_item_counts": X.SUBTREE_ITEM_COUNTS_SQL,
+        "quality_report": X.QUALITY_REPORT_SQL,
+        "next_page_requests": X.NEXT_PAGE_REQUESTS_SQL,
     }

@@ -7,7 +7,8 @@ folders and changes nothing:
 1. store the batch's page replies not seen before (``state/pages``);
 2. find listings that became intact with these pages, judged over all
    pages of those listings landed so far (``state/applied``);
-3. stage the items of those listings (``state/staged``);
+3. stage the items of those listings (``state/staged``), quarantining
+   items that lack a required key (``state/rejects``);
 4. recompute the catalog rows of the affected items only, from the
    starting catalog and every staged sighting of those items, and write
    the next catalog version (``catalog/v=<batch>``).
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.scalars import FEED_SITE
 from shelfline.operators import merge
 from shelfline.operators.listings import LISTING_KEY, PAGE_KEY, listing_status, parse_pages
-from shelfline.operators.staging import staged_rows
+from shelfline.operators.staging import refresh_rejects, staged_rows
 from shelfline.sources import sinks
 from shelfline.sources.tables import CATALOG, CATALOG_COLUMNS
 from shelfline.streaming.pages import read_landed_pages
@@ -85,8 +86,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, start_cata
     intact.write.mode("overwrite").parquet(_batch_path(applied_dir, batch_id))
     newly = spark.read.parquet(_batch_path(applied_dir, batch_id))
 
-    staged_rows(candidates.join(newly, LISTING_KEY, "left_semi")).write.mode("overwrite") \
-        .parquet(_batch_path(staged_dir, batch_id))
+    listed = candidates.join(newly, LISTING_KEY, "left_semi")
+    refresh_rejects(listed).write.mode("overwrite").parquet(_batch_path(os.path.join(state_dir, "rejects"), batch_id))
+    staged_rows(listed).write.mode("overwrite").parquet(_batch_path(staged_dir, batch_id))
     fresh = spark.read.parquet(_batch_path(staged_dir, batch_id))
     affected = fresh.where(F.col("external_product_id").isNotNull()).select(
         F.col("external_product_id").alias("item_id")).distinct()
