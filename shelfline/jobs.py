@@ -161,8 +161,7 @@ def taxonomy_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def subtree_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return taxonomy.subtree_item_counts(tables.tree_replies(spark, base_dir),
-                                        listings.item_rows(tables.item_pages(spark, base_dir)))
+    return taxonomy.subtree_item_counts(tables.tree_replies(spark, base_dir), _items(spark, base_dir))
 
 
 def pending_categories(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,7 +188,13 @@ def search_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- item histories -----------------------------------------------------------
 
 def _items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return listings.item_rows(tables.item_pages(spark, base_dir))
+    """Typed item rows, written once to the shared checkpoint folder.
+
+    Reports read them in several branches (latest prices, medians,
+    sequences); reading narrow stored rows keeps each branch's plan small
+    and avoids re-deriving items from the replies per branch.
+    """
+    return listings.item_rows(tables.item_pages(spark, base_dir)).checkpoint(eager=True)
 
 
 def item_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,8 +215,8 @@ def first_seen_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = tables.item_pages(spark, base_dir)
-    intact = listings.listing_status(listings.parse_pages(listings.distinct_pages(pages))).where("intact")
-    return history.run_diff(listings.item_rows(pages), intact)
+    intact = listings.listing_status(listings.parsed_distinct_pages(pages)).where("intact")
+    return history.run_diff(_items(spark, base_dir), intact)
 
 
 def multi_category_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,7 +231,8 @@ def upc_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _items_with_brand(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = listings.item_rows(tables.item_pages(spark, base_dir), keep_item=True)
-    return rows.withColumn("brand_name", field(F.col("item"), "brandName", "string")).drop("item")
+    return rows.withColumn("brand_name", field(F.col("item"), "brandName", "string")).drop("item", "landed_at") \
+        .checkpoint(eager=True)
 
 
 def price_stats_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
