@@ -106,7 +106,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, start_cata
     payload = F.struct(*[F.col(c) for c in ["in_store_boolean", "stamp", "arrival", *merge.INSERT_COLS]])
     versions = src.groupBy("item_id").agg(
         F.min_by(payload, F.struct("landed_at", "arrival")).alias("first"),
-        F.min_by(payload, merge._newest_key()).alias("newest"))
+        F.min_by(merge._update_payload(), merge._newest_key()).alias("newest"))
 
     start_matched, _ = merge._split_catalog(start_catalog, site)
     start_ids = start_catalog.select("id")
