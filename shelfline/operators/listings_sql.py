@@ -204,3 +204,33 @@ SELECT item_id, valid_from, lead(valid_from) OVER (PARTITION BY item_id ORDER BY
        name, sale_price, CAST(in_store AS INTEGER) AS in_store, upc, CAST(sightings AS BIGINT) AS sightings
 FROM g
 """
+
+
+def _missing(keys):
+    parts = ", ".join(f"CASE WHEN json_extract(item, '$.{k}') IS NULL THEN '{k}' END" for k in sorted(keys))
+    return f"list_sort(list_filter([{parts}], lambda x: x IS NOT NULL))"
+
+
+REJECT_ITEMS_SQL = ITEM_CTES + f"""
+, tsn AS (
+  SELECT snapshot_id, any_value(body) AS body FROM trend_replies GROUP BY snapshot_id
+), titems AS (
+  SELECT s.snapshot_id, CAST(u.i + 1 AS INTEGER) AS position, json_extract(s.body, '$.items[' || u.i || ']') AS item
+  FROM tsn s, unnest(range(CAST(json_array_length(s.body, '$.items') AS BIGINT))) AS u(i)
+  WHERE json_valid(s.body) AND json_type(s.body, '$.items') = 'ARRAY'
+), r AS (
+  SELECT 'initial' AS profile, run_id, category_id, page_no, CAST(NULL AS BIGINT) AS snapshot_id, position, item_id,
+         {_missing(["stock", "name", "parentItemId", "productTrackingUrl", "rhid", "bundle", "clearance",
+                    "freeShippingOver35Dollars"])} AS missing_keys
+  FROM ir
+  UNION ALL
+  SELECT 'refresh', run_id, category_id, page_no, NULL, position, item_id, {_missing(["stock", "name"])} FROM ir
+  UNION ALL
+  SELECT 'trending', NULL, NULL, NULL, snapshot_id, position,
+         TRY_CAST(json_extract_string(item, '$.itemId') AS BIGINT),
+         {_missing(["itemId", "parentItemId", "name", "categoryPath"])}
+  FROM titems
+)
+SELECT profile, run_id, category_id, CAST(page_no AS INTEGER) AS page_no, snapshot_id, position, item_id, missing_keys
+FROM r WHERE len(missing_keys) > 0
+"""

@@ -130,3 +130,26 @@ FROM (
   FROM loaded_products
 ) WHERE r = 1
 """
+
+CATALOG_ATTRS_SQL = """
+WITH j AS (
+  SELECT id, CASE WHEN json_valid(unique_attrs) THEN unique_attrs END AS v FROM product_catalog
+), c AS (
+  SELECT id, CASE WHEN json_type(v) = 'OBJECT' THEN v END AS u, coalesce(json_type(v) = 'OBJECT', false) AS is_json
+  FROM j
+)
+SELECT id, is_json,
+       CASE WHEN is_json AND json_type(u, '$.stock') = 'VARCHAR' THEN json_extract_string(u, '$.stock') END AS stock,
+       CASE WHEN is_json AND json_type(u, '$.parentItemId') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(u, '$.parentItemId') AS BIGINT) END AS parent_item_id,
+       CASE WHEN is_json AND json_type(u, '$.clearance') = 'BOOLEAN'
+            THEN CAST(json_extract_string(u, '$.clearance') AS BOOLEAN) END AS clearance,
+       CASE WHEN is_json AND json_type(u, '$.freeShippingOver35Dollars') = 'BOOLEAN'
+            THEN CAST(json_extract_string(u, '$.freeShippingOver35Dollars') AS BOOLEAN) END AS free_shipping_over_35,
+       CASE WHEN is_json AND json_type(u, '$.rhid') = 'VARCHAR' THEN json_extract_string(u, '$.rhid')
+            WHEN is_json AND json_type(u, '$.rhid') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(u, '$.rhid')
+       END AS rhid,
+       CASE WHEN is_json AND json_type(u, '$.shortDescription') = 'VARCHAR'
+            THEN json_extract_string(u, '$.shortDescription') END AS short_description
+FROM c
+"""

@@ -157,3 +157,40 @@ SELECT run_id, category_id, page_no,
          AS next_page_path
 FROM c
 """
+
+TAXONOMY_DIFF_SQL = """
+WITH RECURSIVE v AS (
+  SELECT run_id, fetched_at, body, row_number() OVER (ORDER BY fetched_at, run_id) AS k FROM tree_replies
+  WHERE json_valid(body) AND json_type(body, '$.categories') = 'ARRAY'
+), nodes(k, node, ord) AS (
+  SELECT v.k, json_extract(v.body, '$.categories[' || u.i || ']'), [u.i]
+  FROM v, unnest(range(CAST(json_array_length(v.body, '$.categories') AS BIGINT))) AS u(i)
+  UNION ALL
+  SELECT p.k, json_extract(p.node, '$.children[' || u.i || ']'), list_append(p.ord, u.i)
+  FROM nodes p,
+       unnest(range(CAST(CASE WHEN json_type(p.node, '$.children') = 'ARRAY'
+                              THEN json_array_length(p.node, '$.children') ELSE 0 END AS BIGINT))) AS u(i)
+), firsts AS (
+  SELECT k, json_extract_string(node, '$.id') AS id,
+         arg_min(json_extract_string(node, '$.name'), ord) AS name,
+         arg_min(json_extract_string(node, '$.path'), ord) AS path
+  FROM nodes WHERE json_extract_string(node, '$.id') IS NOT NULL GROUP BY k, json_extract_string(node, '$.id')
+), pairs AS (
+  SELECT k, run_id FROM v WHERE k > 1
+), newer AS (
+  SELECT p.run_id, f.id, f.name, f.path FROM pairs p JOIN firsts f ON f.k = p.k
+), older AS (
+  SELECT p.run_id, f.id, f.name, f.path FROM pairs p JOIN firsts f ON f.k = p.k - 1
+), cmp AS (
+  SELECT coalesce(n.run_id, o.run_id) AS run_id, coalesce(n.id, o.id) AS category_id,
+         o.name AS old_name, n.name AS new_name, o.path AS old_path, n.path AS new_path,
+         o.id IS NOT NULL AS in_old, n.id IS NOT NULL AS in_new
+  FROM newer n FULL JOIN older o ON n.run_id = o.run_id AND n.id = o.id
+)
+SELECT run_id, category_id,
+       CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed'
+            WHEN old_name IS DISTINCT FROM new_name THEN 'renamed' ELSE 'moved' END AS change,
+       old_name, new_name, old_path, new_path
+FROM cmp
+WHERE NOT in_old OR NOT in_new OR old_name IS DISTINCT FROM new_name OR old_path IS DISTINCT FROM new_path
+"""

@@ -56,4 +56,7 @@ def all_sql() -> dict[str, str]:
         "subtree_item_counts": X.SUBTREE_ITEM_COUNTS_SQL,
         "quality_report": X.QUALITY_REPORT_SQL,
         "next_page_requests": X.NEXT_PAGE_REQUESTS_SQL,
+        "taxonomy_diff": X.TAXONOMY_DIFF_SQL,
+        "catalog_attrs": M.CATALOG_ATTRS_SQL,
+        "reject_items": L.REJECT_ITEMS_SQL,
     }
