@@ -76,7 +76,9 @@ def product_clusters(catalog: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     Min-label propagation over the row-key graph: each round passes every
     key the smallest label of its rows and every row the smallest label of
-    its keys, until nothing changes.  Per-key minima are map-side combined,
+    its keys, then lets every row adopt its representative's label
+    (pointer jumping, so long chains converge in few rounds), until
+    nothing changes.  Per-key minima are map-side combined,
     so a key shared by a huge number of rows costs one partial aggregate,
     never a pairwise expansion.  Each round's labels are checkpointed to
     the shared checkpoint folder, cutting lineage.
@@ -87,8 +89,12 @@ def product_clusters(catalog: DataFrame, max_rounds: int = 1000) -> DataFrame:
     for _ in range(max_rounds):
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
         row_min = edges.join(key_min, "key").groupBy("id").agg(F.min("kl").alias("nl"))
-        new = labels.join(row_min, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label")).checkpoint(eager=True)
+        hop = labels.join(row_min, "id", "left").select(
+            "id", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        # pointer jumping: take the label of one's representative too (same component, never larger)
+        rep = hop.select(F.col("id").alias("label"), F.col("label").alias("rep_label"))
+        new = hop.join(rep, "label", "left").select(
+            "id", F.least("label", F.coalesce("rep_label", "label")).alias("label")).checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
         labels = new
         if changed == 0:

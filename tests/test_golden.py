@@ -186,3 +186,24 @@ def test_backfill_keeps_set_levels_and_null_sku(spark):
     got = {r["id"]: (r["category_path"], r["menu_name"], r["category_name"], r["subcategory_name"]) for r in once.collect()}
     assert got == {1: ("A/B", None, None, None), 2: ("X/Y", "M", None, None), 3: ("A", "A", "", "")}
     assert sorted(map(tuple, merge.backfill_levels(once).collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_clusters_follow_long_chains(spark):
+    from shelfline.operators.catalog import cross_site_price_spread, product_clusters
+
+    # a chain 1-2-3-4-5 linked alternately by UPC and by name (spelled with different case and spacing)
+    rows = [
+        dict(id=5, site_type_id=1, name="Lamp  Five", upc="0004", price=Decimal(9)),
+        dict(id=4, site_type_id=2, name="x4", upc="0004", price=Decimal(7)),
+        dict(id=3, site_type_id=3, name="X4", upc="0003", price=Decimal(7)),
+        dict(id=2, site_type_id=4, name="x2", upc=" 0003 ", price=None),
+        dict(id=1, site_type_id=5, name="X2 ", upc=None, price=Decimal(12)),
+        dict(id=9, site_type_id=5, name="alone", upc="", price=Decimal(1)),
+    ]
+    cat = catalog_df(spark, [{**r, "in_store": 1, "created_at": T0} for r in rows])
+    clusters = product_clusters(cat)
+    assert {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in clusters.collect()} == \
+        {1: (1, 5), 2: (1, 5), 3: (1, 5), 4: (1, 5), 5: (1, 5), 9: (9, 1)}
+    spread = cross_site_price_spread(cat, clusters).collect()
+    assert [(r["cluster_id"], r["sites"], int(r["min_price"]), int(r["max_price"]), int(r["spread"]),
+             r["cheapest_site"]) for r in spread] == [(1, 4, 7, 12, 5, 2)]
