@@ -350,3 +350,9 @@ def category_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfline.operators.classifier import category_classifier as classify
 
     return classify(_items(spark, base_dir), taxonomy.load_taxonomy(tables.tree_replies(spark, base_dir)))
+
+
+def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfline.operators.coverage import listing_coverage as coverage
+
+    return coverage(tables.tree_replies(spark, base_dir), tables.item_pages(spark, base_dir))

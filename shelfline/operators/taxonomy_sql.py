@@ -194,3 +194,40 @@ SELECT run_id, category_id,
 FROM cmp
 WHERE NOT in_old OR NOT in_new OR old_name IS DISTINCT FROM new_name OR old_path IS DISTINCT FROM new_path
 """
+
+LISTING_COVERAGE_SQL = ITEM_CTES.replace("WITH pg AS", "WITH RECURSIVE pg AS", 1) + """
+, v AS (
+  SELECT run_id AS tree_run_id, fetched_at, body FROM tree_replies
+  WHERE json_valid(body) AND json_type(body, '$.categories') = 'ARRAY'
+), nodes(tree_run_id, node) AS (
+  SELECT v.tree_run_id, json_extract(v.body, '$.categories[' || u.i || ']')
+  FROM v, unnest(range(CAST(json_array_length(v.body, '$.categories') AS BIGINT))) AS u(i)
+  UNION ALL
+  SELECT p.tree_run_id, json_extract(p.node, '$.children[' || u.i || ']')
+  FROM nodes p,
+       unnest(range(CAST(CASE WHEN json_type(p.node, '$.children') = 'ARRAY'
+                              THEN json_array_length(p.node, '$.children') ELSE 0 END AS BIGINT))) AS u(i)
+), leaves AS (
+  SELECT DISTINCT tree_run_id, json_extract_string(node, '$.id') AS category_id FROM nodes
+  WHERE json_extract(node, '$.children') IS NULL AND json_extract_string(node, '$.id') IS NOT NULL
+), runs AS (
+  SELECT run_id, min(fetched_at) AS t FROM item_pages GROUP BY run_id
+), serving AS (
+  SELECT r.run_id, coalesce(
+    (SELECT tree_run_id FROM v WHERE v.fetched_at <= r.t ORDER BY fetched_at DESC, tree_run_id DESC LIMIT 1),
+    (SELECT tree_run_id FROM v ORDER BY fetched_at, tree_run_id LIMIT 1)) AS tree_run_id
+  FROM runs r
+), marked AS (
+  SELECT st.run_id, s.tree_run_id, st.good = st.t AS intact, l.category_id IS NOT NULL AS is_leaf
+  FROM st JOIN serving s ON s.run_id = st.run_id
+  LEFT JOIN leaves l ON l.tree_run_id = s.tree_run_id AND l.category_id = st.category_id
+)
+SELECT m.run_id, m.tree_run_id,
+       CAST((SELECT count(*) FROM leaves l WHERE l.tree_run_id = m.tree_run_id) AS BIGINT) AS leaves,
+       CAST(sum(CASE WHEN is_leaf AND intact THEN 1 ELSE 0 END) AS BIGINT) AS intact,
+       CAST(sum(CASE WHEN is_leaf AND NOT intact THEN 1 ELSE 0 END) AS BIGINT) AS dropped,
+       CAST((SELECT count(*) FROM leaves l WHERE l.tree_run_id = m.tree_run_id)
+            - sum(CASE WHEN is_leaf THEN 1 ELSE 0 END) AS BIGINT) AS not_listed,
+       CAST(sum(CASE WHEN NOT is_leaf THEN 1 ELSE 0 END) AS BIGINT) AS outside_tree
+FROM marked m GROUP BY m.run_id, m.tree_run_id
+"""

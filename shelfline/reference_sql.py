@@ -59,4 +59,5 @@ def all_sql() -> dict[str, str]:
         "taxonomy_diff": X.TAXONOMY_DIFF_SQL,
         "catalog_attrs": M.CATALOG_ATTRS_SQL,
         "reject_items": L.REJECT_ITEMS_SQL,
+        "listing_coverage": X.LISTING_COVERAGE_SQL,
     }
