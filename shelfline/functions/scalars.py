@@ -127,3 +127,17 @@ def trimmed_or_null(text: str | Column) -> Column:
     """Edge white space trimmed; empty results become NULL."""
     t = F.trim(col_(text))
     return F.when(F.length(t) > 0, t)
+
+
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without zone, read as wall clock.
+
+    Built from the date and the time of day, so it does not depend on the
+    session time zone (casting to a zoned timestamp would, around
+    daylight-saving changes).
+    """
+    t = col_(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    tod = ((F.hour(t) * 60 + F.minute(t)) * 60 + F.second(t)).cast("bigint") * 1_000_000 + \
+        F.date_format(t, "SSSSSS").cast("bigint")
+    return days * 86_400_000_000 + tod

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.scalars import in_stock_flag
+from shelfline.functions.scalars import in_stock_flag, wall_micros
 from shelfline.operators.variant import field, is_number
 
 PAGE_KEY = ["run_id", "category_id", "page_no"]
@@ -208,8 +208,7 @@ def late_replies(pages: DataFrame, lateness_minutes: int = 60) -> DataFrame:
     """Page replies that landed more than ``lateness_minutes`` after they were fetched."""
     d = distinct_pages(pages.drop("body"))
     late = F.col("landed_at") > F.col("fetched_at") + F.make_dt_interval(mins=F.lit(lateness_minutes))
-    delay = F.floor((F.unix_micros(F.col("landed_at").cast("timestamp")) -
-                     F.unix_micros(F.col("fetched_at").cast("timestamp"))) / F.lit(60_000_000)).cast("bigint")
+    delay = F.floor((wall_micros("landed_at") - wall_micros("fetched_at")) / F.lit(60_000_000)).cast("bigint")
     return d.where(late).select(*PAGE_KEY, "fetched_at", "landed_at", delay.alias("delay_minutes"))
 
 

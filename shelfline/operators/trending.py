@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.scalars import FEED_SITE, minute_stamp, sku_number, text_key
+from shelfline.functions.scalars import FEED_SITE, minute_stamp, sku_number, text_key, wall_micros
 from shelfline.operators.sequence import consecutive_ids
+from shelfline.session import checkpoint_dir
 from shelfline.operators.staging import TRENDING_REQUIRED
 from shelfline.operators.variant import field, json_text, missing_keys
 
@@ -87,10 +88,16 @@ def snapshot_sequence(rows: DataFrame) -> DataFrame:
 
 
 def _item_presence(rows: DataFrame) -> DataFrame:
-    """One row per snapshot and item with its best rank there and the snapshot's sequence number."""
-    seq = snapshot_sequence(rows)
-    return rows.where(F.col("itemId").isNotNull()).groupBy("snapshot_id", "itemId").agg(
-        F.min("rank").alias("rank")).join(seq, "snapshot_id")
+    """One row per snapshot and item with its best rank there and the snapshot's sequence number.
+
+    The narrow presence table is stored once, so numbering the snapshots
+    and the reports that follow read it instead of re-parsing replies.
+    """
+    checkpoint_dir(rows.sparkSession)
+    pres = rows.groupBy("snapshot_id", "itemId").agg(
+        F.min("rank").alias("rank"), F.min("fetched_at").alias("fetched_at")).checkpoint(eager=True)
+    seq = snapshot_sequence(pres)
+    return pres.where(F.col("itemId").isNotNull()).drop("fetched_at").join(seq, "snapshot_id")
 
 
 def trending_rank_changes(replies: DataFrame) -> DataFrame:
@@ -143,7 +150,7 @@ def trending_price_gap(replies: DataFrame, catalog: DataFrame, site: int = FEED_
         F.col("itemId").isNotNull() & F.col("salePrice").isNotNull())
     latest = rows.groupBy("itemId").agg(F.min_by(
         F.col("salePrice"),
-        F.struct((-F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("t"),
+        F.struct((-wall_micros("fetched_at")).alias("t"),
                  (-F.col("snapshot_id")).alias("s"), F.col("rank"))).alias("trending_price"))
     cat = catalog.where((F.col("site_type_id") == site) & F.col("price").isNotNull()).select(
         F.col("id").alias("catalog_id"), sku_number("sku").alias("itemId"), F.col("price").alias("catalog_price"))

@@ -207,3 +207,18 @@ def test_clusters_follow_long_chains(spark):
     spread = cross_site_price_spread(cat, clusters).collect()
     assert [(r["cluster_id"], r["sites"], int(r["min_price"]), int(r["max_price"]), int(r["spread"]),
              r["cheapest_site"]) for r in spread] == [(1, 4, 7, 12, 5, 2)]
+
+
+def test_orderings_ignore_the_session_time_zone(spark):
+    from shelfline.functions.scalars import wall_micros
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 does not exist in New York on 2024-03-10; wall-clock arithmetic must not care
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 3, 45))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        r = df.select(((wall_micros("b") - wall_micros("a")) / 60_000_000).alias("m")).first()
+        assert r["m"] == 75
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
