@@ -49,8 +49,8 @@ def late_replies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_replays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the de-duplicated replies (body included) and reports copies per reply."""
-    out = scratch_location(spark, "clean_replies")
-    sinks.replace_table(listings.replay_counts(tables.item_pages(spark, base_dir)), out)
+    out = sinks.replace_table(listings.replay_counts(tables.item_pages(spark, base_dir)),
+                              scratch_location(spark, "clean_replies"))
     return spark.read.parquet(out).drop("body")
 
 
@@ -134,8 +134,8 @@ def initial_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_taxonomy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replaces the taxonomy table and exports it as CSV; returns the table."""
     out = scratch_location(spark, "taxonomy")
-    sinks.replace_table(taxonomy.load_taxonomy(tables.tree_replies(spark, base_dir)), os.path.join(out, "taxonomy"))
-    written = spark.read.parquet(os.path.join(out, "taxonomy"))
+    path = sinks.replace_table(taxonomy.load_taxonomy(tables.tree_replies(spark, base_dir)), os.path.join(out, "taxonomy"))
+    written = spark.read.parquet(path)
     sinks.export_csv(written, os.path.join(out, "taxonomy_csv"))
     return written
 

@@ -22,7 +22,7 @@ CSV_OPTIONS = {
 
 
 def write_products_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""')
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""')
      .csv(path))
 
 

@@ -26,13 +26,12 @@ def run(spark: SparkSession, tree_path: str, pages_path: str, out_dir: str) -> D
     trees = tables.read_table(spark, tree_path, "tree_replies")
     pages = tables.read_table(spark, pages_path, "item_pages")
     taxonomy = load_taxonomy(trees)
-    sinks.replace_table(taxonomy, os.path.join(out_dir, "taxonomy"))
-    sinks.export_csv(spark.read.parquet(os.path.join(out_dir, "taxonomy")), os.path.join(out_dir, "taxonomy_csv"))
+    taxonomy_path = sinks.replace_table(taxonomy, os.path.join(out_dir, "taxonomy"))
+    sinks.export_csv(spark.read.parquet(taxonomy_path), os.path.join(out_dir, "taxonomy_csv"))
     # intact pages feed both the rejects and the products: parse and check them once
     intact = intact_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
     sinks.append_table(initial_rejects(pages, intact), os.path.join(out_dir, "rejects"))
-    batch = os.path.join(out_dir, "products_batch")
-    sinks.replace_table(initial_products(pages, intact), batch)
+    batch = sinks.write_version(initial_products(pages, intact), os.path.join(out_dir, "products_batch"))
     intact.unpersist()
     written = spark.read.parquet(batch)
     sinks.append_table(written.drop("run_id"), os.path.join(out_dir, "products"))

@@ -22,8 +22,7 @@ def run(spark: SparkSession, replies_path: str, out_dir: str) -> DataFrame:
     replies = tables.read_table(spark, replies_path, "trend_replies")
     sinks.append_table(trending_rejects(replies), os.path.join(out_dir, "rejects"))
     rows = trending_rows(replies).withColumn("day", F.substring("timeStamp", 1, 10))
-    batch = os.path.join(out_dir, "trending_batch")
-    sinks.replace_table(rows, batch)
+    batch = sinks.write_version(rows, os.path.join(out_dir, "trending_batch"))
     written = spark.read.parquet(batch)
     sinks.append_table(written, os.path.join(out_dir, "trending"), partition_by=["day"])
     return written.select(*TRENDING_COLUMNS)

@@ -1,8 +1,9 @@
 """Keep the catalog current as item pages land, in bounded steps.
 
 Each micro-batch (``foreachBatch``) does four things, every write going
-to a folder named by the batch id so a replayed batch rewrites the same
-folders and changes nothing:
+to a new attempt folder of the batch (``batch=<id>/a=<attempt>``); readers
+take the newest finished attempt of each batch, so a replayed batch
+supersedes its earlier attempt and nothing is ever overwritten:
 
 1. store the batch's page replies not seen before (``state/pages``);
 2. find listings that became intact with these pages, judged over all
@@ -22,6 +23,7 @@ columns and their id order from each item's first-landed staged row.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +37,15 @@ from shelfline.sources.tables import CATALOG, CATALOG_COLUMNS
 from shelfline.streaming.pages import read_landed_pages
 
 
-def _batch_path(folder: str, batch_id: int) -> str:
-    return os.path.join(folder, f"batch={batch_id:020d}")
+def _write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
+    """Write a new attempt of this batch's output; returns its folder."""
+    path = os.path.join(folder, f"batch={batch_id:020d}", f"a={time.time_ns():020d}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def _read_batches(spark: SparkSession, folder: str, upto: int, inclusive: bool) -> DataFrame | None:
-    """Union of the batch folders below ``upto`` (or up to it, inclusive)."""
+    """Union of the newest finished attempt of each batch below ``upto`` (or up to it)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -52,15 +57,18 @@ def _read_batches(spark: SparkSession, folder: str, upto: int, inclusive: bool)
         if st.isDirectory() and name.startswith("batch="):
             n = int(name.split("=", 1)[1])
             if n < upto or (inclusive and n == upto):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    paths.append(st.getPath().toString())
+                attempts = sorted(a.getPath().toString() for a in fs.listStatus(st.getPath())
+                                  if a.isDirectory() and a.getPath().getName().startswith("a=")
+                                  and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+                if attempts:
+                    paths.append(attempts[-1])
     if not paths:
         return None
-    return spark.read.option("basePath", folder).parquet(*paths).drop("batch")
+    return spark.read.parquet(*paths)
 
 
 def _latest_catalog(spark: SparkSession, catalog_dir: str, before: int) -> DataFrame | None:
-    versions = [v for v in sinks.list_versions(spark, catalog_dir) if int(v.rsplit("v=", 1)[1]) < before]
+    versions = [v for v in sinks.list_versions(spark, catalog_dir) if sinks.version_key(v) < before]
     return spark.read.schema(CATALOG).parquet(versions[-1]) if versions else None
 
 
@@ -74,22 +82,20 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, start_cata
     seen = _read_batches(spark, pages_dir, batch_id, inclusive=False)
     if seen is not None:
         new_pages = new_pages.join(seen.select(*PAGE_KEY), PAGE_KEY, "left_anti")
-    new_pages.write.mode("overwrite").parquet(_batch_path(pages_dir, batch_id))
+    pages_path = _write_batch(new_pages, pages_dir, batch_id)
 
     all_pages = _read_batches(spark, pages_dir, batch_id, inclusive=True)
-    touched = spark.read.parquet(_batch_path(pages_dir, batch_id)).select(*LISTING_KEY).distinct()
+    touched = spark.read.parquet(pages_path).select(*LISTING_KEY).distinct()
     candidates = all_pages.join(touched, LISTING_KEY, "left_semi")
     intact = listing_status(parse_pages(candidates)).where("intact").select(*LISTING_KEY)
     done = _read_batches(spark, applied_dir, batch_id, inclusive=False)
     if done is not None:
         intact = intact.join(done, LISTING_KEY, "left_anti")
-    intact.write.mode("overwrite").parquet(_batch_path(applied_dir, batch_id))
-    newly = spark.read.parquet(_batch_path(applied_dir, batch_id))
+    newly = spark.read.parquet(_write_batch(intact, applied_dir, batch_id))
 
     listed = candidates.join(newly, LISTING_KEY, "left_semi")
-    refresh_rejects(listed).write.mode("overwrite").parquet(_batch_path(os.path.join(state_dir, "rejects"), batch_id))
-    staged_rows(listed).write.mode("overwrite").parquet(_batch_path(staged_dir, batch_id))
-    fresh = spark.read.parquet(_batch_path(staged_dir, batch_id))
+    _write_batch(refresh_rejects(listed), os.path.join(state_dir, "rejects"), batch_id)
+    fresh = spark.read.parquet(_write_batch(staged_rows(listed), staged_dir, batch_id))
     affected = fresh.where(F.col("external_product_id").isNotNull()).select(
         F.col("external_product_id").alias("item_id")).distinct()
 
