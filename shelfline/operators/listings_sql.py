@@ -234,3 +234,97 @@ REJECT_ITEMS_SQL = ITEM_CTES + f"""
 SELECT profile, run_id, category_id, CAST(page_no AS INTEGER) AS page_no, snapshot_id, position, item_id, missing_keys
 FROM r WHERE len(missing_keys) > 0
 """
+
+PRICE_OUTLIERS_SQL = ITEM_CTES + """
+, prices AS (
+  SELECT category_id, item_id, arg_max(sale_price, (fetched_at, run_id, category_id, page_no, position)) AS price
+  FROM ir WHERE item_id IS NOT NULL AND sale_price IS NOT NULL GROUP BY category_id, item_id
+), big AS (
+  SELECT category_id FROM prices GROUP BY category_id HAVING count(*) >= 5
+), med AS (
+  SELECT p.category_id, quantile_cont(CAST(p.price AS DOUBLE), 0.5) AS m FROM prices p JOIN big USING (category_id)
+  GROUP BY p.category_id
+), dev AS (
+  SELECT p.category_id, p.item_id, p.price, med.m, abs(CAST(p.price AS DOUBLE) - med.m) AS d
+  FROM prices p JOIN med USING (category_id)
+), mad AS (
+  SELECT category_id, quantile_cont(d, 0.5) AS mad FROM dev GROUP BY category_id
+)
+SELECT dev.category_id, dev.item_id, dev.price, dev.m AS median, mad.mad
+FROM dev JOIN mad USING (category_id)
+WHERE mad.mad > 0 AND dev.d > 3 * mad.mad
+"""
+
+RUN_DIFF_SQL = ITEM_CTES + """
+, intact AS (SELECT run_id, category_id FROM st WHERE good = t)
+, prev AS (
+  SELECT run_id, category_id, lag(run_id) OVER (PARTITION BY category_id ORDER BY run_id) AS prev_run_id FROM intact
+), per AS (
+  SELECT run_id, category_id, item_id,
+         arg_min(name, (page_no, position)) AS name, arg_min(sale_price, (page_no, position)) AS price,
+         arg_min(flag, (page_no, position)) AS flag
+  FROM ir WHERE item_id IS NOT NULL GROUP BY run_id, category_id, item_id
+), n AS (
+  SELECT p.run_id, p.category_id, p.prev_run_id, x.item_id, x.name, x.price, x.flag
+  FROM prev p JOIN per x ON x.run_id = p.run_id AND x.category_id = p.category_id WHERE p.prev_run_id IS NOT NULL
+), o AS (
+  SELECT p.run_id, p.category_id, p.prev_run_id, x.item_id, x.name, x.price, x.flag
+  FROM prev p JOIN per x ON x.run_id = p.prev_run_id AND x.category_id = p.category_id WHERE p.prev_run_id IS NOT NULL
+), b AS (
+  SELECT coalesce(n.run_id, o.run_id) AS run_id, coalesce(n.category_id, o.category_id) AS category_id,
+         coalesce(n.prev_run_id, o.prev_run_id) AS prev_run_id, coalesce(n.item_id, o.item_id) AS item_id,
+         n.item_id IS NOT NULL AS in_new, o.item_id IS NOT NULL AS in_old,
+         n.name AS nn, o.name AS onm, n.price AS np, o.price AS op, n.flag AS nf, o.flag AS ofl
+  FROM n FULL JOIN o ON n.run_id = o.run_id AND n.category_id = o.category_id AND n.item_id = o.item_id
+)
+SELECT run_id, category_id, item_id, 'added' AS change, prev_run_id FROM b WHERE NOT in_old
+UNION ALL SELECT run_id, category_id, item_id, 'removed', prev_run_id FROM b WHERE NOT in_new
+UNION ALL SELECT run_id, category_id, item_id, 'renamed', prev_run_id FROM b WHERE in_new AND in_old AND nn IS DISTINCT FROM onm
+UNION ALL SELECT run_id, category_id, item_id, 'price_changed', prev_run_id FROM b WHERE in_new AND in_old AND np IS DISTINCT FROM op
+UNION ALL SELECT run_id, category_id, item_id, 'stock_changed', prev_run_id FROM b WHERE in_new AND in_old AND nf IS DISTINCT FROM ofl
+"""
+
+REPLAY_DEDUP_STREAM_SQL = """
+SELECT DISTINCT run_id, category_id, page_no, fetched_at, landed_at, body FROM item_pages
+"""
+
+HOURLY_PULL_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT run_id, category_id, page_no, fetched_at, landed_at, body FROM item_pages),
+p AS (
+  SELECT fetched_at,
+         CASE WHEN json_valid(body) AND json_type(body, '$.items') = 'ARRAY' THEN body END AS b FROM d
+), it AS (
+  SELECT p.fetched_at, json_extract_string(p.b, '$.items[' || u.i || '].stock') AS stock
+  FROM p, unnest(range(CAST(coalesce(json_array_length(p.b, '$.items'), 0) AS BIGINT))) AS u(i)
+), pages AS (
+  SELECT date_trunc('hour', fetched_at) AS h, count(*) AS pages FROM d GROUP BY 1
+), items AS (
+  SELECT date_trunc('hour', fetched_at) AS h, count(*) AS items,
+         sum(CASE WHEN stock IN ('Available', 'available', 'Limited Supply', 'Limited supply', 'Last Few Items')
+                  THEN 1 ELSE 0 END) AS in_stock
+  FROM it GROUP BY 1
+)
+SELECT pages.h AS window_start, pages.h + INTERVAL 1 HOUR AS window_end, CAST(pages.pages AS BIGINT) AS pages,
+       CAST(coalesce(items.items, 0) AS BIGINT) AS items, CAST(coalesce(items.in_stock, 0) AS BIGINT) AS in_stock
+FROM pages LEFT JOIN items USING (h)
+"""
+
+STOCK_ALERT_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT run_id, category_id, page_no, fetched_at, landed_at, body FROM item_pages),
+p AS (
+  SELECT run_id, category_id, page_no, fetched_at, landed_at, body FROM d
+  WHERE json_valid(body) AND json_type(body, '$.items') = 'ARRAY'
+), s AS (
+  SELECT TRY_CAST(json_extract_string(p.body, '$.items[' || u.i || '].itemId') AS BIGINT) AS item_id,
+         p.run_id, p.category_id, p.page_no, CAST(u.i + 1 AS INTEGER) AS position, p.fetched_at, p.landed_at,
+         CASE WHEN json_extract_string(p.body, '$.items[' || u.i || '].stock') IN
+              ('Available', 'available', 'Limited Supply', 'Limited supply', 'Last Few Items') THEN 1 ELSE 0 END AS flag
+  FROM p, unnest(range(CAST(json_array_length(p.body, '$.items') AS BIGINT))) AS u(i)
+), l AS (
+  SELECT *, lag(flag) OVER (PARTITION BY item_id ORDER BY landed_at, fetched_at, category_id, page_no, position) AS prev
+  FROM s WHERE item_id IS NOT NULL
+)
+SELECT item_id, run_id, category_id, page_no, position, fetched_at, landed_at,
+       CAST(prev AS INTEGER) AS from_flag, CAST(flag AS INTEGER) AS to_flag
+FROM l WHERE prev IS NOT NULL AND prev <> flag
+"""

@@ -60,4 +60,15 @@ def all_sql() -> dict[str, str]:
         "catalog_attrs": M.CATALOG_ATTRS_SQL,
         "reject_items": L.REJECT_ITEMS_SQL,
         "listing_coverage": X.LISTING_COVERAGE_SQL,
+        "price_outliers": L.PRICE_OUTLIERS_SQL,
+        "run_diff": L.RUN_DIFF_SQL,
+    }
+
+
+def stream_sql() -> dict[str, str]:
+    """Final results of stream jobs over a whole table, for checking the streams."""
+    return {
+        "replay_dedup_stream": L.REPLAY_DEDUP_STREAM_SQL,
+        "hourly_pull_stream": L.HOURLY_PULL_STREAM_SQL,
+        "stock_alert_stream": L.STOCK_ALERT_STREAM_SQL,
     }
