@@ -16,8 +16,8 @@ percentage.  The join is exact and works in these steps:
 4. Pairs that pass the bounds are verified on the n-grams themselves, except
    where both are connected already.
 
-Regions larger than a leaf are compared leaf by leaf, each pair of leaves a
-row of its own, so no task ever holds a whole region.
+The leaves of a larger region are dealt into blocks of bounded size, and each
+pair of blocks is compared in a task of its own, so no task ever holds more.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from shelfline.operators.graph import connected_components, stored
 DIMENSIONS = 64
 LEAF_ROWS = 512
 LEAF_NGRAMS = 1 << 19
+BLOCK_NGRAMS = 1 << 21
 
 
 class Agreement:
@@ -149,22 +150,37 @@ class _Leaf:
         cuts = [np.searchsorted(s, edges) for s in sets]
         self.counts = np.diff(np.array(cuts), prepend=0, append=self.sizes[:, None], axis=1).astype(np.int32)
 
-    def links(self, left: int = 0) -> list[tuple[int, int]]:
-        """Links between sets not connected yet; with ``left``, only those between the first ``left`` sets and the rest."""
+    def links(self, leaf=None, side=None, known=()) -> list[tuple[int, int]]:
+        """Links between sets that ``known`` links and those found before don't connect yet.
+
+        With ``leaf``, each set's leaf, only sets of different leaves are compared; with ``side``, only those of
+        different sides.
+        """
         count, found = len(self.sets), []
         starts = np.concatenate([[0], np.cumsum(self.sizes)])
         _, ids = np.unique(np.concatenate(self.sets), return_inverse=True)
         root, own = np.arange(count), np.zeros(len(ids), bool)
-        for i in range(left or count - 1):
-            rest = np.arange(left or i + 1, count)
-            rest = rest[root[rest] != root[i]]
-            both = self.sizes[rest] + self.sizes[i]
-            most = np.minimum(self.counts[rest], self.counts[i]).sum(1)
-            rest = rest[(100 + self.percent) * most >= self.percent * both]
+        number = {digest: k for k, digest in enumerate(self.digests)} if known else {}
+        for a, b in known:
+            root[root == root[number[b]]] = root[number[a]]
+        if leaf is not None:
+            firsts = np.flatnonzero(np.diff(leaf, prepend=-1))
+            corners, lows = np.maximum.reduceat(self.counts, firsts), np.minimum.reduceat(self.sizes, firsts)
+        for i in range(count - 1):
+            rest = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
+            if leaf is not None and len(rest):
+                near = self._near(corners, lows, i)
+                near[leaf[i]] = False
+                rest = rest[near[leaf[rest]]]
+            if side is not None:
+                rest = rest[side[rest] != side[i]]
+            rest = rest[self._near(self.counts[rest], self.sizes[rest], i)]
             if not len(rest):
                 continue
             own[ids[starts[i]:starts[i + 1]]] = True
             for j in rest:
+                if root[j] == root[i]:
+                    continue
                 overlap = np.count_nonzero(own[ids[starts[j]:starts[j + 1]]])
                 if 100 * overlap >= self.percent * (self.sizes[i] + self.sizes[j] - overlap):
                     found.append((self.digests[i], self.digests[j]))
@@ -172,6 +188,11 @@ class _Leaf:
             own[ids[starts[i]:starts[i + 1]]] = False
         return found
 
+    def _near(self, corners: np.ndarray, sizes: np.ndarray, i: int) -> np.ndarray:
+        """Whether the summed smaller coordinates leave room for a link with set i."""
+        most = np.minimum(corners, self.counts[i]).sum(1)
+        return (100 + self.percent) * most >= self.percent * (sizes + self.sizes[i])
+
 
 def _blocks(batches):
     """Rows (region, digest, ngrams) in order of regions, as leaves; equal sets count once."""
@@ -192,7 +213,7 @@ def _blocks(batches):
 
 
 LINKS = "a bigint, b bigint"
-LEAVES = "region bigint, leaf string, low int, corner array<int>, digests array<bigint>, sizes array<int>, ngrams binary"
+LEAVES = "region bigint, leaf string, digests array<bigint>, sizes array<int>, ngrams binary"
 
 
 def _pack(percent: int):
@@ -203,11 +224,9 @@ def _pack(percent: int):
         def row(k, leaf, whole):
             a, b = zip(*leaf[3]) if leaf[3] else ((), ())
             kept = [] if whole else [leaf]
-            node = _Leaf(leaf[1], leaf[2], percent) if kept else None
             return pa.RecordBatch.from_pylist([{
                 "region": leaf[0], "leaf": f"{name}-{k}", "a": list(a), "b": list(b),
-                "low": int(node.sizes.min()) if kept else None, "corner": node.counts.max(0).tolist() if kept else None,
-                "digests": leaf[1] if kept else None, "sizes": node.sizes.tolist() if kept else None,
+                "digests": leaf[1] if kept else None, "sizes": [len(x) for x in leaf[2]] if kept else None,
                 "ngrams": np.concatenate(leaf[2]).tobytes() if kept else None}], schema=SCHEMA)
 
         number = 0
@@ -221,26 +240,34 @@ def _pack(percent: int):
         if waiting:
             yield row(number, waiting, False)
 
-    SCHEMA = pa.schema([("region", pa.int64()), ("leaf", pa.string()), ("low", pa.int32()), ("corner", pa.list_(pa.int32())),
-                        ("digests", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("ngrams", pa.binary()),
-                        ("a", pa.list_(pa.int64())), ("b", pa.list_(pa.int64()))])
+    SCHEMA = pa.schema([("region", pa.int64()), ("leaf", pa.string()), ("digests", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
+                        ("ngrams", pa.binary()), ("a", pa.list_(pa.int64())), ("b", pa.list_(pa.int64()))])
     return pack
 
 
 def _across(percent: int):
-    """The links between the two leaves of each row."""
+    """Links between leaves: rows (region, low, high, block, digests, sizes, ngrams, a, b), those of a pair of blocks together."""
+    def solve(key, rows):
+        digests = [d for row in rows for d in row[1]]
+        sets = [x for row in rows for x in np.split(np.frombuffer(row[3], np.uint64), np.cumsum(row[2])[:-1])]
+        counts = [len(row[1]) for row in rows]
+        side = None if key[1] == key[2] else np.repeat([row[0] for row in rows], counts)
+        known = [link for row in rows for link in zip(row[4], row[5])]
+        found = _Leaf(digests, sets, percent).links(np.repeat(np.arange(len(rows)), counts), side, known)
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
     def compare(batches):
+        key, rows = None, []
         for batch in batches:
             for k in range(batch.num_rows):
-                digests, sets = [], []
-                for side in (0, 3):
-                    own, sizes, data = (batch.column(side + c)[k].as_py() for c in range(3))
-                    digests += own
-                    sets += np.split(np.frombuffer(data, np.uint64), np.cumsum(sizes)[:-1])
-                    left = len(own) if side == 0 else left
-                found = _Leaf(digests, sets, percent).links(left)
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+                *own, = (column[k].as_py() for column in batch.columns)
+                if own[:3] != key:
+                    if len(rows) > 1:
+                        yield solve(key, rows)
+                    key, rows = own[:3], []
+                rows.append(own[3:])
+        if len(rows) > 1:
+            yield solve(key, rows)
 
     return compare
 
@@ -266,15 +293,15 @@ def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -
     leaves = stored(sets.repartitionByRange(*order).sortWithinPartitions(*order).select("region", "digest", "ngrams")
                     .mapInArrow(_pack(percent), f"{LEAVES}, a array<bigint>, b array<bigint>"), "leaves")
     inside = leaves.select(F.explode(F.arrays_zip("a", "b")).alias("x")).select("x.a", "x.b")
-    nodes = leaves.where("ngrams is not null").select("region", "leaf", "low", "corner")
-    other = nodes.select("region", *(F.col(c).alias(f"{c}_2") for c in ("leaf", "low", "corner")))
-    most = F.expr("aggregate(zip_with(corner, corner_2, (x, y) -> least(x, y)), 0L, (x, y) -> x + y)")
-    pairs = nodes.join(other, "region").where("leaf < leaf_2") \
-        .where((100 + percent) * most >= percent * (F.col("low").cast("long") + F.col("low_2"))).select("leaf", "leaf_2")
-    data = leaves.select("leaf", "digests", "sizes", "ngrams")
-    twice = pairs.join(data, "leaf").join(data.select(*(F.col(c).alias(f"{c}_2") for c in data.columns)), "leaf_2") \
-        .select("digests", "sizes", "ngrams", "digests_2", "sizes_2", "ngrams_2")
-    return inside.unionByName(twice.mapInArrow(_across(percent), LINKS))
+    open_ = leaves.where("ngrams is not null")
+    large = stored(open_.groupBy("region").agg(F.count("*").alias("n"), F.ceil(F.sum(F.octet_length("ngrams")) / (8 * BLOCK_NGRAMS)).cast("int").alias("blocks"))
+                   .where("n > 1").drop("n"), "large_regions")
+    key = ["region", "low", "high"]
+    pairs = open_.join(large, "region").withColumn("block", F.pmod(F.xxhash64("leaf"), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "block", "digests", "sizes", "ngrams", "a", "b")
+    return inside.unionByName(pairs.repartition(*key).sortWithinPartitions(*key).mapInArrow(_across(percent), LINKS))
 
 
 def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
