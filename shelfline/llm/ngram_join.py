@@ -45,6 +45,8 @@ class Agreement:
     """Keys that any two sets of at least ``percent`` similarity have in common."""
 
     def __init__(self, percent: int):
+        if not 65 <= percent <= 100:
+            raise ValueError("similarity must be 65 to 100 %: less similar sets need not agree on any group")
         self.percent = percent
         self.tops, self.differing = [1], [0]
         while self.tops[-1] < 1 << 40:
@@ -305,7 +307,7 @@ def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -
 
 
 def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by a Jaccard similarity of at least ``percent`` %.
+    """Groups of documents linked by a Jaccard similarity of at least ``percent`` % (65 to 100).
 
     ``documents`` has doc_id and text; other columns are ignored.  Returns one row per
     document: doc_id, n_shingles (size of its set) and component_id, the smallest doc_id
@@ -314,6 +316,7 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) ->
     null text or one without words has none and links with nothing.  Repeated rows are kept, each
     with its result; a null doc_id is kept and never names a component that has another.
     """
+    Agreement(percent)
     documents = documents.select("doc_id", "text")
     sketches = stored(_sketches(documents, size, percent), "sketches")
     linked = connected_components(_links(documents, sketches, size, percent)).withColumnRenamed("node", "digest")
