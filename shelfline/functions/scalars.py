@@ -71,7 +71,7 @@ def match_key(name: str | Column, upc: str | Column) -> Column:
 def sku_number(sku: str | Column) -> Column:
     """A SKU read as a whole number (leading zeros allowed); NULL when not all ASCII digits."""
     s = col_(sku)
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
 
 
 def minute_stamp(ts: str | Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.scalars import FEED_SITE, sku_number, text_key, trimmed_or_null
-from shelfline.session import checkpoint_dir
+from shelfline.operators.graph import connected_components, stored
 from shelfline.sources.tables import LOADED_COLUMNS
 
 
@@ -71,36 +71,18 @@ def product_links(catalog: DataFrame) -> DataFrame:
     return catalog.select("id", F.explode(keys).alias("key"))
 
 
-def product_clusters(catalog: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def product_clusters(catalog: DataFrame) -> DataFrame:
     """Connected components of rows linked by shared UPC or equal normalized name.
 
-    Min-label propagation over the row-key graph: each round passes every
-    key the smallest label of its rows and every row the smallest label of
-    its keys, then lets every row adopt its representative's label
-    (pointer jumping, so long chains converge in few rounds), until
-    nothing changes.  Per-key minima are map-side combined,
-    so a key shared by a huge number of rows costs one partial aggregate,
-    never a pairwise expansion.  Each round's labels are checkpointed to
-    the shared checkpoint folder, cutting lineage.
+    Every row is linked with the first row of each of its keys, so a key shared by a huge number of rows
+    costs one map-side combined minimum and never a pairwise expansion.
     """
-    checkpoint_dir(catalog.sparkSession)
-    edges = product_links(catalog).checkpoint(eager=True)
-    labels = catalog.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        row_min = edges.join(key_min, "key").groupBy("id").agg(F.min("kl").alias("nl"))
-        hop = labels.join(row_min, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        # pointer jumping: take the label of one's representative too (same component, never larger)
-        rep = hop.select(F.col("id").alias("label"), F.col("label").alias("rep_label"))
-        new = hop.join(rep, "label", "left").select(
-            "id", F.least("label", F.coalesce("rep_label", "label")).alias("label")).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("product_clusters did not converge")
+    links = stored(product_links(catalog), "product_links")
+    first = stored(links.groupBy("key").agg(F.min("id").alias("a")), "product_keys")
+    linked = connected_components(links.join(first, "key").select("a", F.col("id").alias("b")))
+    names = linked.groupBy("component").agg(F.min("node").alias("label"))
+    labels = stored(catalog.select("id").join(linked.join(names, "component").select(F.col("node").alias("id"), "label"), "id", "left")
+                    .select("id", F.coalesce("label", "id").alias("label")), "product_labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "cluster_size")
 

@@ -49,8 +49,13 @@ def newest_tree(tree_replies: DataFrame) -> DataFrame:
 
 
 def tree_nodes(trees: DataFrame) -> DataFrame:
-    """All nodes of the given valid trees: tree_run_id, node (variant), ord, parent_ord, depth."""
+    """All nodes of the given valid trees: tree_run_id, node (variant), ord, parent_ord, depth.
+
+    Trees may be of any depth and size, so the session's limits on recursive queries are lifted.
+    """
     spark = trees.sparkSession
+    for limit in ("spark.sql.cteRecursionLevelLimit", "spark.sql.cteRecursionRowLimit"):
+        spark.conf.set(limit, "-1")
     return spark.sql(_FLATTEN_SQL, replies=trees.select(F.col("run_id").alias("tree_run_id"), "categories"))
 
 

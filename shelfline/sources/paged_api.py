@@ -24,17 +24,19 @@ from pyspark.sql import functions as F
 LANDED_SCHEMA = "run_id bigint, category_id string, page_no int, fetched_at timestamp_ntz, body string"
 
 _KEY = re.compile(r"(apiKey=)[^&\"\\\\]*")
-_CURSOR = re.compile(r"maxId=([^&\"]*)")
+_CURSOR = re.compile(r"maxId=(.*?)(?:&apiKey|$)", re.S)
 
 
 def redact_api_key(body: str) -> str:
     return _KEY.sub(r"\g<1>REDACTED", body)
 
 
-def _pages(fetch: Callable[[str, int, str | None], str], category_id: str, max_pages: int):
+def _pages(fetch: Callable[[str, int, str | None], str], category_id: str):
     cursor = None
     page_no = 1
-    while page_no <= max_pages:
+    seen = set()
+    while cursor not in seen:
+        seen.add(cursor)
         body = fetch(category_id, page_no, cursor)
         yield page_no, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body
         try:
@@ -53,12 +55,13 @@ def _pages(fetch: Callable[[str, int, str | None], str], category_id: str, max_p
 
 
 def fetch_category_pages(categories: DataFrame, fetch: Callable[[str, int, str | None], str], run_id: int,
-                         tasks: int | None = None, max_pages: int = 10_000) -> DataFrame:
+                         tasks: int | None = None) -> DataFrame:
     """One row per fetched reply: run_id, category_id, page_no, fetched_at, body.
 
     ``fetch(category_id, page_no, cursor)`` returns a reply body; ``cursor``
     is None for the first page, else the previous page's ``maxId``.
-    ``max_pages`` guards against a cursor that never ends.
+    A listing is followed to its end, however long.  It ends early only at a cursor
+    that was followed before; its missing pages then mark it as not intact.
     """
     cats = categories.select("category_id").where(F.col("category_id").isNotNull()).distinct()
     if tasks:
@@ -66,10 +69,9 @@ def fetch_category_pages(categories: DataFrame, fetch: Callable[[str, int, str |
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for cat in batch["category_id"]:
-                for page_no, fetched_at, body in _pages(fetch, cat, max_pages):
-                    rows.append((run_id, cat, page_no, fetched_at, redact_api_key(body) if body else body))
-            yield pd.DataFrame(rows, columns=["run_id", "category_id", "page_no", "fetched_at", "body"])
+                for page_no, fetched_at, body in _pages(fetch, cat):
+                    row = (run_id, cat, page_no, fetched_at, redact_api_key(body) if body else body)
+                    yield pd.DataFrame([row], columns=["run_id", "category_id", "page_no", "fetched_at", "body"])
 
     return cats.mapInPandas(run, LANDED_SCHEMA)
