@@ -2,8 +2,8 @@
 
 The ids of all documents form one stream, in ascending order of doc_id.  Each
 task writes its part of the stream as Arrow IPC files whose batches hold
-fixed-size lists: LENGTH ids, and a mask with 0 where the last sequence of a
-file is padded.  Fixed-size lists are one flat buffer, so any sequence is a
+fixed-size lists: LENGTH ids (of 16 bits where the vocabulary allows), and a mask
+that is false where the last sequence of a file is padded.  Fixed-size lists are one flat buffer, so any sequence is a
 slice of the mapped file, found by its number alone.  An index table says where
 each document starts.
 """
@@ -28,7 +28,6 @@ LENGTH = 2048
 SEQUENCES = 512
 FILE_IDS = 1 << 27
 REMEMBERED = 1 << 19
-SCHEMA = pa.schema([("ids", pa.list_(pa.uint32(), LENGTH)), ("mask", pa.list_(pa.uint8(), LENGTH))])
 
 
 class WordEncoder:
@@ -39,33 +38,45 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.places, self.ids = np.zeros((0, 2), np.int64), np.zeros(0, self.kind)
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
-        split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
+        """Each text's ids, closed by the id ``end``."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.uint32)
-        last = np.array([end], np.uint32)
-        return [np.concatenate([*map(known.__getitem__, words), last]) for words in split]
+            self._forget()
+        known, before = self.known, len(self.known)
+        numbers = [[known.setdefault(w, len(known)) for w in text.replace("\n", " ").replace("\t", " ").split(" ")] for text in texts]
+        new = [x.ids for x in self.tokenizer.encode_batch_fast(list(known)[before:], add_special_tokens=False)]
+        sizes = np.array([len(x) for x in new], np.int64)
+        self.places = np.concatenate([self.places, np.stack([len(self.ids) + np.cumsum(sizes) - sizes, sizes], 1)])
+        self.ids = np.concatenate([self.ids, np.array([i for x in new for i in x], self.kind)])
+        out, last = [], np.array([end], self.kind)
+        for words in numbers:
+            first, size = self.places[words].T
+            at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+            out.append(np.concatenate([self.ids[at], last]))
+        return out
 
 
 class _Writer:
     """One file of sequences, filled from a stream of ids."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, kind: type):
         self.name, self.file = new_file(folder, ".arrow")
-        self.out, self.waiting, self.held, self.total = pa.ipc.new_file(self.file, SCHEMA), [], 0, 0
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), LENGTH)), ("mask", pa.list_(pa.bool_(), LENGTH))])
+        self.out, self.waiting, self.held, self.total = pa.ipc.new_file(self.file, self.schema), [], 0, 0
 
     def _put(self, ids: np.ndarray) -> None:
         count = -(-len(ids) // LENGTH) * LENGTH
-        padded, mask = np.zeros(count, np.uint32), np.zeros(count, np.uint8)
+        padded, mask = np.zeros(count, ids.dtype), np.zeros(count, bool)
         padded[:len(ids)], mask[:len(ids)] = ids, 1
         self.out.write_batch(pa.RecordBatch.from_arrays(
-            [pa.FixedSizeListArray.from_arrays(pa.array(x), LENGTH) for x in (padded, mask)], schema=SCHEMA))
+            [pa.FixedSizeListArray.from_arrays(pa.array(x), LENGTH) for x in (padded, mask)], schema=self.schema))
 
     def add(self, ids: np.ndarray) -> None:
         self.waiting.append(ids)
@@ -104,7 +115,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, folder: str, end: in
                 if writer is None or writer.total >= FILE_IDS:
                     if writer:
                         writer.close()
-                    writer = _Writer(folder)
+                    writer = _Writer(folder, encoder.kind)
                 files.append(writer.name)
                 firsts.append(writer.total)
                 sizes.append(len(ids))
@@ -135,7 +146,7 @@ class TokenFile:
     def _flat(self, number: int, column: int = 0) -> np.ndarray:
         if number != self.number:
             self.number, self.batch = number, self.reader.get_batch(number)
-        return self.batch.column(column).values.to_numpy()
+        return self.batch.column(column).values.to_numpy(zero_copy_only=column == 0)
 
     def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and the mask of one sequence."""
