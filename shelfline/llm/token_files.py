@@ -10,7 +10,10 @@ each document starts.
 
 from __future__ import annotations
 
+import json
 import os
+from collections import defaultdict
+from itertools import compress, islice
 from zlib import crc32
 
 import numpy as np
@@ -28,36 +31,77 @@ LENGTH = 2048
 SEQUENCES = 512
 FILE_IDS = 1 << 27
 REMEMBERED = 1 << 19
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def _numbers() -> defaultdict:
+    """A dictionary that numbers its keys in the order in which they are first looked up."""
+    known = defaultdict()
+    known.default_factory = known.__len__
+    return known
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across white space; each different word is encoded once."""
+    """Encodes texts with a tokenizer that ignores case and keeps white space, letters and punctuation apart.
+
+    Each different word is encoded once, without the punctuation that follows it.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        vocabulary = self.tokenizer.get_vocab()
+        self.kind = np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.words, self.parts = _numbers(), _numbers()
+        self.split = np.zeros((0, 2), np.int64)
         self.places, self.ids = np.zeros((0, 2), np.int64), np.zeros(0, self.kind)
 
+    def _learn(self, words: list[str]) -> None:
+        before, split = len(self.parts), []
+        for word in words:
+            word = word.lower() if word.isascii() else word
+            stem = word.rstrip(PUNCTUATION)
+            if not stem or not stem[-1].isalnum():
+                stem = word
+            split += self.parts[stem], self.parts[word[len(stem):]]
+        self.split = np.concatenate([self.split, np.array(split, np.int64).reshape(-1, 2)])
+        self._encode_parts(list(islice(self.parts, before, None)))
+
+    def _encode_parts(self, parts: list[str]) -> None:
+        """Add the ids of new parts, and the place and number of each one's ids.
+
+        Runs of letters go to the tokenizer as one text, which is then cut after the tokens that close a word.
+        """
+        alone = np.array([not part.isalpha() for part in parts], bool)
+        joined = np.array(self.tokenizer.encode_batch_fast([" ".join(filter(str.isalpha, parts))], add_special_tokens=False)[0].ids, self.kind)
+        ends = np.flatnonzero(self.closes[joined]) + 1
+        if len(ends) != np.count_nonzero(~alone):
+            alone[:], joined, ends = True, joined[:0], ends[:0]
+        rest = [x.ids for x in self.tokenizer.encode_batch_fast([*compress(parts, alone)], add_special_tokens=False)]
+        sizes = np.concatenate([np.diff(ends, prepend=0), np.array([len(x) for x in rest], np.int64)])
+        places = np.empty((len(parts), 2), np.int64)
+        places[np.argsort(alone, kind="stable")] = np.stack([len(self.ids) + np.cumsum(sizes) - sizes, sizes], 1)
+        self.places = np.concatenate([self.places, places])
+        self.ids = np.concatenate([self.ids, joined, np.array([i for x in rest for i in x], self.kind)])
+
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Each text's ids, closed by the id ``end``."""
-        if len(self.known) > REMEMBERED:
+        if len(self.words) > REMEMBERED:
             self._forget()
-        known, before = self.known, len(self.known)
-        numbers = [[known.setdefault(w, len(known)) for w in text.replace("\n", " ").replace("\t", " ").split(" ")] for text in texts]
-        new = [x.ids for x in self.tokenizer.encode_batch_fast(list(known)[before:], add_special_tokens=False)]
-        sizes = np.array([len(x) for x in new], np.int64)
-        self.places = np.concatenate([self.places, np.stack([len(self.ids) + np.cumsum(sizes) - sizes, sizes], 1)])
-        self.ids = np.concatenate([self.ids, np.array([i for x in new for i in x], self.kind)])
+        before = len(self.words)
+        numbers = [np.array([*map(self.words.__getitem__, text.replace("\n", " ").replace("\t", " ").split(" "))]) for text in texts]
+        self._learn(list(islice(self.words, before, None)))
         out, last = [], np.array([end], self.kind)
         for words in numbers:
-            first, size = self.places[words].T
+            first, size = self.places[self.split[words].ravel()].T
             at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
             out.append(np.concatenate([self.ids[at], last]))
         return out
