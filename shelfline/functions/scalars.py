@@ -123,9 +123,14 @@ def text_key(text: str | Column) -> Column:
     return _text_key_udf(col_(text))
 
 
+def trimmed(text: str | Column) -> Column:
+    """The text without white space of any kind at its edges."""
+    return F.regexp_replace(col_(text), r"(?U)^\s+|\s+\z", "")
+
+
 def trimmed_or_null(text: str | Column) -> Column:
     """Edge white space trimmed; empty results become NULL."""
-    t = F.trim(col_(text))
+    t = trimmed(text)
     return F.when(F.length(t) > 0, t)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.scalars import FEED_SITE, sku_number, text_key, trimmed_or_null
+from shelfline.functions.scalars import FEED_SITE, sku_number, text_key, trimmed, trimmed_or_null
 from shelfline.operators.graph import connected_components, stored
 from shelfline.sources.tables import LOADED_COLUMNS
 
@@ -37,22 +37,24 @@ def catalog_attrs(catalog: DataFrame) -> DataFrame:
         .when(is_obj & rhid_t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
               F.try_variant_get(v, "$.rhid", "bigint").cast("string"))
         .when(is_obj & rhid_t.startswith("DECIMAL"),
-              F.try_variant_get(v, "$.rhid", "decimal(38,0)").cast("string")).alias("rhid"),
+              F.try_variant_get(v, "$.rhid", "string"))
+        .when(is_obj & rhid_t.isin("DOUBLE", "FLOAT"), F.regexp_replace(
+            F.try_variant_get(v, "$.rhid", "double").try_cast("decimal(38,15)").cast("string"), r"\.?0+$", "")).alias("rhid"),
         typed("shortDescription", _vtype(v, "shortDescription") == "STRING", "string").alias("short_description"),
     )
 
 
 def catalog_violations(catalog: DataFrame, site: int = FEED_SITE) -> DataFrame:
     site_row = F.col("site_type_id") == site
-    num = sku_number("sku")
-    dups = catalog.where(site_row).select(num.alias("sku_num")).where(F.col("sku_num").isNotNull()) \
-        .groupBy("sku_num").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    c = catalog.withColumn("sku_num", F.when(site_row, num))
-    # only numeric site rows carry a key; others join nothing
+    digits = F.col("sku").rlike(r"^[0-9]+\z")
+    num = F.regexp_replace("sku", "^0+(?=[0-9])", "")
+    dups = catalog.where(site_row & digits).select(num.alias("sku_num")).groupBy("sku_num").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    # other rows get keys of their own, which match nothing and spread over all tasks
+    c = catalog.withColumn("sku_num", F.when(site_row & digits, num).otherwise(F.concat(F.lit("-"), F.col("id"))))
     j = c.join(dups.select("sku_num", F.lit(True).alias("dup")), "sku_num", "left")
     checks = {
         "null_sku": site_row & F.col("sku").isNull(),
-        "bad_sku": site_row & F.col("sku").isNotNull() & ~F.col("sku").rlike("^[0-9]+$"),
+        "bad_sku": site_row & F.col("sku").isNotNull() & ~digits,
         "duplicate_sku": F.col("dup").isNotNull(),
         "null_updated_at": F.col("updated_at").isNull(),
         "negative_price": F.col("price") < 0,
@@ -65,7 +67,7 @@ def product_links(catalog: DataFrame) -> DataFrame:
     """(id, key) edges: a row's trimmed UPC and its normalized name, when non-empty."""
     name_key = text_key("name")
     keys = F.array_compact(F.array(
-        F.when(trimmed_or_null("upc").isNotNull(), F.concat(F.lit("u:"), F.trim("upc"))),
+        F.when(trimmed_or_null("upc").isNotNull(), F.concat(F.lit("u:"), trimmed("upc"))),
         F.when(F.length(name_key) > 0, F.concat(F.lit("n:"), name_key)),
     ))
     return catalog.select("id", F.explode(keys).alias("key"))
@@ -106,7 +108,7 @@ def site_upc_overlap(catalog: DataFrame) -> DataFrame:
     first aggregated by their site set, and only the (few) distinct site
     sets are expanded into site pairs.
     """
-    upcs = catalog.select("site_type_id", F.trim("upc").alias("upc")).where(F.length("upc") > 0).distinct()
+    upcs = catalog.select("site_type_id", trimmed("upc").alias("upc")).where(F.length("upc") > 0).distinct()
     per_site = upcs.groupBy("site_type_id").agg(F.count(F.lit(1)).alias("n"))
     sets = upcs.groupBy("upc").agg(F.sort_array(F.collect_set("site_type_id")).alias("sites")) \
         .where(F.size("sites") >= 2).groupBy("sites").agg(F.count(F.lit(1)).alias("n_upcs"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.scalars import in_stock_flag
+from shelfline.functions.scalars import in_stock_flag, trimmed
 from shelfline.operators.ordered import sequence_within, sum_before, with_previous
 
 SIGHTING_ORDER = ["fetched_at", "run_id", "category_id", "page_no", "position"]
@@ -117,6 +117,6 @@ def multi_category_items(items: DataFrame) -> DataFrame:
 
 
 def upc_conflicts(items: DataFrame) -> DataFrame:
-    pairs = sightings(items).select(F.trim("upc").alias("upc"), "item_id").where(F.length("upc") > 0).distinct()
+    pairs = sightings(items).select(trimmed("upc").alias("upc"), "item_id").where(F.length("upc") > 0).distinct()
     return pairs.groupBy("upc").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids")) \
         .withColumn("n_items", F.size("item_ids").cast("int")).where(F.col("n_items") >= 2)

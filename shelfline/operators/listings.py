@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.scalars import in_stock_flag, wall_micros
-from shelfline.operators.variant import field, is_number
+from shelfline.operators.variant import field, is_number, is_object, json_value
 
 PAGE_KEY = ["run_id", "category_id", "page_no"]
 LISTING_KEY = ["run_id", "category_id"]
@@ -42,7 +42,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``total_pages`` (page's numeric totalPages, floored, else NULL) and
     ``next_page`` (string nextPage or NULL).
     """
-    doc = F.try_parse_json("body")
+    doc = json_value("body")
     parsed = pages.withColumn("doc", doc)
     d = F.col("doc")
     tp = F.variant_get(d, "$.totalPages", "variant")
@@ -149,7 +149,7 @@ def listing_items(pages: DataFrame, intact: DataFrame | None = None) -> DataFram
     return ok.select(
         "run_id", "category_id", "page_no", "fetched_at", "landed_at",
         F.posexplode("items").alias("pos", "item"),
-    ).select(
+    ).where(is_object(F.col("item"))).select(
         "run_id", "category_id", "page_no", (F.col("pos") + 1).alias("position"),
         "fetched_at", "landed_at", "item",
     )
@@ -229,7 +229,7 @@ def pull_counts(pages: DataFrame) -> DataFrame:
     items = (
         parsed.join(status, LISTING_KEY)
         .where((F.col("page_no") >= 1) & (F.col("page_no") <= F.col("pages_expected")))
-        .select(*LISTING_KEY, F.explode("items").alias("item"))
+        .select(*LISTING_KEY, F.explode("items").alias("item")).where(is_object(F.col("item")))
         .select(*LISTING_KEY, in_stock_flag(field(F.col("item"), "stock", "string")).alias("flag"),
                 field(F.col("item"), "itemId", "bigint").alias("item_id"))
         .groupBy(*LISTING_KEY)

@@ -245,14 +245,14 @@ PRICE_OUTLIERS_SQL = ITEM_CTES + """
   SELECT p.category_id, quantile_cont(CAST(p.price AS DOUBLE), 0.5) AS m FROM prices p JOIN big USING (category_id)
   GROUP BY p.category_id
 ), dev AS (
-  SELECT p.category_id, p.item_id, p.price, med.m, abs(CAST(p.price AS DOUBLE) - med.m) AS d
+  SELECT p.category_id, p.item_id, p.price, med.m, round(abs(CAST(p.price AS DOUBLE) - med.m), 4) AS d
   FROM prices p JOIN med USING (category_id)
 ), mad AS (
   SELECT category_id, quantile_cont(d, 0.5) AS mad FROM dev GROUP BY category_id
 )
 SELECT dev.category_id, dev.item_id, dev.price, dev.m AS median, mad.mad
 FROM dev JOIN mad USING (category_id)
-WHERE mad.mad > 0 AND dev.d > 3 * mad.mad
+WHERE mad.mad > 0 AND dev.d > round(3 * mad.mad, 4)
 """
 
 RUN_DIFF_SQL = ITEM_CTES + """

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.scalars import FEED_SITE
+from shelfline.functions.scalars import FEED_SITE, trimmed
+from shelfline.operators.variant import json_value
 
 
 def parsed_searches(replies: DataFrame) -> DataFrame:
-    doc = F.try_parse_json("body")
+    doc = json_value("body")
     items = F.try_variant_get(doc, "$.items", "array<variant>")
     return replies.select(
-        "run_id", "fetched_at", F.trim("upc").alias("upc"), doc.isNotNull().alias("is_json"),
+        "run_id", "fetched_at", trimmed("upc").alias("upc"), doc.isNotNull().alias("is_json"),
         F.coalesce(F.size(items), F.lit(0)).cast("int").alias("hits"),
         F.try_variant_get(F.get(items, 0), "$.categoryNode", "string").alias("category_id"),
     )
@@ -53,7 +54,7 @@ def anchor_upc(catalog: DataFrame, site: int = FEED_SITE) -> DataFrame:
 def resume_start(taxonomy: DataFrame, catalog: DataFrame, searches: DataFrame, site: int = FEED_SITE) -> int:
     """Taxonomy index the next refresh starts at (0 when any lookup finds nothing
     or the anchor is the last category).  A single scalar."""
-    anchor = anchor_upc(catalog, site).select(F.trim("upc").alias("upc"))
+    anchor = anchor_upc(catalog, site).select(trimmed("upc").alias("upc"))
     s = parsed_searches(searches).where("is_json").join(anchor, "upc", "left_semi")
     hit = s.agg(F.max_by("category_id", F.struct("fetched_at", "run_id")).alias("category_id"))
     idx = taxonomy.join(hit, "category_id").agg(F.min("index").alias("i"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.variant import raw
+from shelfline.operators.variant import json_value, raw
 
 TAXONOMY_COLUMNS = ["index", "category_id", "name", "path"]
 
@@ -34,7 +34,7 @@ SELECT tree_run_id, node, ord, parent_ord, depth FROM nodes
 
 def valid_trees(tree_replies: DataFrame) -> DataFrame:
     """Tree replies whose body is JSON with a categories array (``categories`` as variant)."""
-    doc = F.try_parse_json("body")
+    doc = json_value("body")
     cats = F.try_variant_get(doc, "$.categories", "array<variant>")
     return tree_replies.select("run_id", "fetched_at", F.when(cats.isNotNull(), F.variant_get(doc, "$.categories", "variant"))
                                .alias("categories")).where(F.col("categories").isNotNull())

@@ -16,7 +16,7 @@ from shelfline.functions.scalars import FEED_SITE, minute_stamp, sku_number, tex
 from shelfline.operators.sequence import consecutive_ids
 from shelfline.session import checkpoint_dir
 from shelfline.operators.staging import TRENDING_REQUIRED
-from shelfline.operators.variant import field, json_text, missing_keys
+from shelfline.operators.variant import field, json_text, json_value, missing_keys
 
 # (column, JSON key type) of the stored trending columns after the three
 # derived ones; nested values are stored as JSON text.
@@ -41,7 +41,7 @@ TRENDING_COLUMNS = ["snapshot_id", "name", "rank", "totalProducts", "timeStamp"]
 def ranked_items(replies: DataFrame) -> DataFrame:
     """One row per item of every readable, non-empty snapshot (replays once), before rejection."""
     snaps = replies.dropDuplicates(["snapshot_id"])
-    items = F.try_variant_get(F.try_parse_json("body"), "$.items", "array<variant>")
+    items = F.try_variant_get(json_value("body"), "$.items", "array<variant>")
     parsed = snaps.select("snapshot_id", "fetched_at", items.alias("items")).where(F.size("items") > 0)
     return parsed.select(
         "snapshot_id", "fetched_at", F.size("items").cast("int").alias("totalProducts"),

@@ -1,6 +1,6 @@
 """Helpers for reading fields of parsed JSON (VARIANT) values.
 
-Replies are parsed once with ``try_parse_json``; a VARIANT keeps the
+Replies are parsed once with :func:`json_value`; a VARIANT keeps the
 difference between an absent key (SQL NULL) and a JSON null (a variant
 null), which the rejection rules and the attribute bags depend on.
 """
@@ -13,6 +13,22 @@ from pyspark.sql import functions as F
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
+def json_value(text: str) -> Column:
+    """The text as a JSON value; NULL unless the whole text is one value.
+
+    ``try_parse_json`` alone ignores what follows the first value.  Text with an
+    object that repeats a key is not taken as JSON either: which value was meant is unknown.
+    """
+    alone = lambda v: F.when(F.variant_get(v, "$[1]", "variant").isNull(), F.variant_get(v, "$[0]", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    return F.get(F.transform(F.array(listed), alone), 0)
+
+
+def is_object(v: Column) -> Column:
+    """The variant holds a JSON object."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
 def field(v: Column, key: str, type_: str) -> Column:
     """``v[key]`` cast to ``type_``; NULL when absent, JSON null or not castable."""
     return F.try_variant_get(v, f"$.{key}", type_)

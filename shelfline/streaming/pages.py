@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfline.functions.scalars import IN_STOCK_WORDS, in_stock_flag
 from shelfline.operators.listings import PAGE_KEY
-from shelfline.operators.variant import field
+from shelfline.operators.variant import field, is_object, json_value
 from shelfline.sources.tables import ITEM_PAGES
 
 
@@ -45,7 +45,7 @@ def replay_dedup_stream(spark: SparkSession, landing_dir: str, clean_dir: str, c
 
 def page_counts(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per page row: 1 page, its item objects and in-stock items (unreadable pages: 0 items)."""
-    items = F.try_variant_get(F.try_parse_json("body"), "$.items", "array<variant>")
+    items = F.filter(F.try_variant_get(json_value("body"), "$.items", "array<variant>"), is_object)
     flags = F.transform(items, lambda x: in_stock_flag(field(x, "stock", "string")))
     return pages.select(
         "fetched_at", "landed_at", *PAGE_KEY, *keep,
@@ -107,7 +107,7 @@ ALERT_SCHEMA = ("item_id bigint, run_id bigint, category_id string, page_no int,
 
 def sighting_rows(pages: DataFrame) -> DataFrame:
     """Item sightings of every readable page (listing completeness not awaited)."""
-    items = F.try_variant_get(F.try_parse_json("body"), "$.items", "array<variant>")
+    items = F.try_variant_get(json_value("body"), "$.items", "array<variant>")
     return pages.select("run_id", "category_id", "page_no", "fetched_at", "landed_at",
                         F.posexplode(items).alias("pos", "item")).select(
         field(F.col("item"), "itemId", "bigint").alias("item_id"), "run_id", "category_id", "page_no",
