@@ -3,7 +3,8 @@
 The page's elements say what is article and what surrounds it: text counts
 inside article elements (or else main, or else the body), except in parts that
 an element or its class, id or role marks as navigation, header, footer,
-sidebar, notice, advert, form or comments.
+sidebar, notice, advert, form or comments.  Such a class, id or role never
+removes the article itself: it may stand on what contains the article.
 """
 
 from __future__ import annotations
@@ -23,28 +24,34 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small
 span strike strong sub sup time tt u var wbr img""".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-AROUND = frozenset("""nav header footer aside form head script style textarea title xmp iframe noembed noframes noscript template svg math
+AROUND = frozenset("""nav header footer aside head script style textarea title xmp iframe noembed noframes noscript template svg math
 button select menu dialog object audio video canvas""".split())
+#: The open elements that a start tag ends, where their own end tags may be left out; other blocks end a paragraph.
+ENDS = {"li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "td": ("p", "td", "th"), "th": ("p", "td", "th"),
+        "tr": ("p", "td", "th", "tr"), "option": ("option",)}
 MARKED = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar navigation menu breadcrumb
 breadcrumbs header masthead footer cookie cookies consent notice notices alert popup modal newsletter subscribe subscription signup login form search share
 sharing social related recommended comment comments disqus replies widget toolbar contentinfo complementary""".split())
 
 
-def main_text(html: str) -> str:
-    """The article's blocks in page order, white space made single, joined by spaces."""
-    blocks: dict[str, list[str]] = {"article": [], "main": [], "body": []}
-    parts: list[str] = []
-    open_: list[tuple[str, bool, str]] = [("", False, "body")]
+def marks_of(attributes: str) -> tuple[set[str], frozenset[str]]:
+    """The names in class, id and role, and those of them made up of listed words only (sidebar, cookie-notice, not has-sidebar)."""
+    names = {n for m in MARK.findall(attributes) for n in m.strip("\"'").lower().split()}
+    return names, frozenset(n for n in names if (found := WORD.findall(n)) and MARKED.issuperset(found))
+
 
-    def close_block() -> None:
-        if parts:
-            if text := " ".join("".join(parts).split()):
-                blocks[open_[-1][2]].append(text)
-            parts.clear()
+def main_text(html: str) -> str:
+    """The article's text in page order, white space made single."""
+    parents, kinds, marks, regions, sizes = [0], [""], [frozenset()], ["body"], [0]
+    parts: list[tuple[int, str]] = []
+    open_: list[tuple[str, bool, int]] = [("", False, 0)]
+    link = False
 
     def add(text: str) -> None:
         if text and not open_[-1][1]:
-            parts.append(unescape(text) if "&" in text else text)
+            parts.append((open_[-1][2], unescape(text) if "&" in text else text))
+            if not link:
+                sizes[open_[-1][2]] += len(text.strip())
 
     at = 0
     while tag := TAG.search(html, at):
@@ -53,12 +60,11 @@ def main_text(html: str) -> str:
         if not tag[2]:
             continue
         name = tag[2].lower()
+        if name == "a":
+            link = not tag[1] and "href" in tag[3].lower()
         if name not in INLINE:
-            if name == "br":
-                parts.append(" ")
-                continue
-            close_block()
-        if name in VOID or name in INLINE and not tag[3]:
+            parts.append((0, " "))
+        if name in VOID:
             continue
         if tag[1]:
             for k in range(len(open_) - 1, 0, -1):
@@ -70,21 +76,52 @@ def main_text(html: str) -> str:
             end = re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        marks = {w for m in MARK.findall(tag[3]) for w in WORD.findall(m.lower())} if tag[3] else set()
-        around = open_[-1][1] or name in AROUND or name not in ("html", "body", "main") and not marks.isdisjoint(MARKED)
-        region = open_[-1][2]
+        if name not in INLINE and name not in AROUND:
+            while open_[-1][0] in ENDS.get(name, ("p",)):
+                open_.pop()
+        names, marked = marks_of(tag[3]) if tag[3] else (set(), frozenset())
+        if name == "form":
+            marked |= {name}
+        elif name in ("html", "body", "main"):
+            marked = frozenset()
+        if not marked and (name in INLINE or name in ENDS or name == "p") and all(name != o[0] for o in open_):
+            continue
+        _, around, parent = open_[-1]
+        region = regions[parent]
         if name == "article":
             region = "article"
-        elif region == "body" and (name == "main" or marks == {"main"}):
+        elif region == "body" and (name == "main" or names == {"main"}):
             region = "main"
-        if name in INLINE and not around:
-            continue
-        if name in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and not marks:
-            continue
-        open_.append((name, around, region))
+        open_.append((name, around or name in AROUND, len(parents)))
+        for column, value in ((parents, parent), (kinds, name), (marks, marked), (regions, region), (sizes, 0)):
+            column.append(value)
     add(html[at:])
-    close_block()
-    return " ".join(blocks["article"] or blocks["main"] or blocks["body"])
+
+    kept = unmarked(parents, kinds, marks, sizes)
+    texts = {r: " ".join("".join(t for e, t in parts if t == " " or kept[e] and regions[e] == r).split()) for r in ("article", "main", "body")}
+    return texts["article"] or texts["main"] or texts["body"]
+
+
+def unmarked(parents: list[int], kinds: list[str], marks: list[frozenset[str]], sizes: list[int]) -> list[bool]:
+    """Which elements are in no marked one; a mark doesn't count on the article, what contains it, and articles marked alike.
+
+    The article is the article or main element with the most text outside links (``sizes``: each element's own).
+    """
+    owners, totals = [0] * len(parents), [0] * len(parents)
+    for k in range(1, len(parents)):
+        owners[k] = k if kinds[k] in ("article", "main") else owners[parents[k]]
+        totals[owners[k]] += sizes[k]
+    totals[0] = 0
+    article = at = totals.index(max(totals))
+    around = {0}
+    while at:
+        around.add(at)
+        at = parents[at]
+    kept = [True]
+    for k in range(1, len(parents)):
+        alike = article and kinds[k] == "article" == kinds[article] and marks[k] == marks[article]
+        kept.append(kept[parents[k]] and bool(not marks[k] or k in around or alike))
+    return kept
 
 
 def extract(pages: DataFrame) -> DataFrame:

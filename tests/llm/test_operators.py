@@ -204,6 +204,19 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<div class="page has-sidebar"><article><p>text</p></article></div>', "text"),
+    ('<article class="post no-comments"><p>text</p></article>', "text"),
+    ('<div class="sidebar"><form id="page"><article class="widget"><p>text</p></article></form></div>', "text"),
+    ('<article class="story promo">first</article><article class="story promo">second one</article>', "first second one"),
+    ('<article>long text</article><div class="related"><article>short</article></div>', "long text"),
+    ('<article><p>one <span class="share">send <span>it</span> on</span> two</p><p>three</p></article>', "one two three"),
+    ('<article><p class="ad">buy<p>one<ul><li class="ad">buy<li>two</ul></article>', "one two"),
+    ('<article>text<div class="cookie-notice">we use them</div></article>', "text")])
+def test_marks_never_remove_the_article(html, text):
+    assert main_text.main_text(html) == text
+
+
 def test_vector_links_equal_all_pairs(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(300, 16))
