@@ -1,10 +1,13 @@
 """Main text of web pages.
 
-The page's elements say what is article and what surrounds it: text counts
-inside article elements (or else main, or else the body), except in parts that
-an element or its class, id or role marks as navigation, header, footer,
-sidebar, notice, advert, form or comments.  Such a class, id or role never
-removes the article itself: it may stand on what contains the article.
+The page's elements say what is article and what surrounds it.  The main text
+is in main, with the articles inside it, or in article elements elsewhere,
+whichever holds at least half of the page's text outside links; if neither
+does, all of the body counts, so that a teaser in an article element never
+stands for the page.  Left out are parts that an element or its class, id or
+role marks as navigation, header, footer, sidebar, notice, advert, form or
+comments; a class, id or role on the article, or on what contains it, never
+removes it.
 """
 
 from __future__ import annotations
@@ -88,18 +91,20 @@ def main_text(html: str) -> str:
             continue
         _, around, parent = open_[-1]
         region = regions[parent]
-        if name == "article":
-            region = "article"
-        elif region == "body" and (name == "main" or names == {"main"}):
-            region = "main"
+        if region == "body" and (name in ("article", "main") or names == {"main"}):
+            region = "article" if name == "article" else "main"
         open_.append((name, around or name in AROUND, len(parents)))
         for column, value in ((parents, parent), (kinds, name), (marks, marked), (regions, region), (sizes, 0)):
             column.append(value)
     add(html[at:])
 
     kept = unmarked(parents, kinds, marks, sizes)
-    texts = {r: " ".join("".join(t for e, t in parts if t == " " or kept[e] and regions[e] == r).split()) for r in ("article", "main", "body")}
-    return texts["article"] or texts["main"] or texts["body"]
+    held = dict.fromkeys(("article", "main", "body"), 0)
+    for region, size, keep in zip(regions, sizes, kept):
+        held[region] += size * keep
+    most = max(held, key=held.get)
+    wanted = regions if most == "body" or 2 * held[most] < sum(held.values()) or not held[most] else [most]
+    return " ".join("".join(t for e, t in parts if t == " " or kept[e] and regions[e] in wanted).split())
 
 
 def unmarked(parents: list[int], kinds: list[str], marks: list[frozenset[str]], sizes: list[int]) -> list[bool]:

@@ -217,6 +217,17 @@ def test_marks_never_remove_the_article(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<main><p>the long text of the page</p><article>teaser</article><p>its end</p></main>", "the long text of the page teaser its end"),
+    ("<div><p>the long text of the page</p></div><article>teaser</article>", "the long text of the page teaser"),
+    ("<main>the long text of the page</main><article><a href='/t'>a teaser with a title longer than the text</a> more</article>", "the long text of the page"),
+    ("<div>top line</div><article>the long text of the page</article>", "the long text of the page"),
+    ("<main>wait</main><div>the long text of the page</div>", "wait the long text of the page"),
+    ("<article><a href='/t'>only links</a></article>", "only links")])
+def test_teasers_never_stand_for_the_page(html, text):
+    assert main_text.main_text(html) == text
+
+
 def test_vector_links_equal_all_pairs(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(300, 16))
