@@ -28,10 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by similar five-word shingles, the one with the smallest doc_id; rows without an id stay."""
-    groups = ngram_join.ngram_components(docs)
-    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near_duplicates")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Of documents linked by similar five-word shingles, the one with the smallest doc_id; other texts under the same id stay."""
+    others = stored(ngram_join.near_duplicates(docs), "near_duplicates")
+    same = docs["doc_id"].eqNullSafe(others["doc_id"]) & (F.xxhash64(docs["text"]) == others["text_key"])
+    return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

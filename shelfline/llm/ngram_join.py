@@ -28,7 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.hashing import SPACED, distinct, mix, pieces, shingles, signed, utf8, words
@@ -105,7 +105,7 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: its key as a row, its set's size and digest, and the agreement keys.
 
-    Of equal sets in one batch only the first carries keys.
+    Of equal sets in one batch only the first carries keys.  A column text_key comes along.
     """
     def sketch(batches):
         agreement = Agreement(percent)
@@ -118,9 +118,11 @@ def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 seen.add(digests[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(signed(_id_keys(batch.column(0)))), pa.array(sizes, pa.int64()),
-                 pa.array(digests, pa.int64()), _lists(keys)], ["doc_id", "id_key", "n_shingles", "digest", "keys"])
+                 pa.array(digests, pa.int64()), _lists(keys), *batch.columns[2:]],
+                ["doc_id", "id_key", "n_shingles", "digest", "keys", *batch.schema.names[2:]])
 
-    return documents.mapInArrow(sketch, "doc_id bigint, id_key bigint, n_shingles bigint, digest bigint, keys array<bigint>")
+    kept = "".join(f", {c} bigint" for c in documents.columns[2:])
+    return documents.mapInArrow(sketch, f"doc_id bigint, id_key bigint, n_shingles bigint, digest bigint, keys array<bigint>{kept}")
 
 
 def _regions(sketches: DataFrame) -> DataFrame:
@@ -306,6 +308,19 @@ def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -
     return inside.unionByName(pairs.repartition(*key).sortWithinPartitions(*key).mapInArrow(_across(percent), LINKS))
 
 
+def _grouped(documents: DataFrame, size: int, percent: int, row: Column) -> DataFrame:
+    """Every document's sketch with first, the smallest ``row`` of its component; null for most that link with nothing."""
+    Agreement(percent)
+    sketches = stored(_sketches(documents, size, percent), "sketches")
+    linked = connected_components(_links(documents, sketches, size, percent)).withColumnRenamed("node", "digest")
+    smallest = sketches.where("digest is not null").groupBy("digest").agg(F.min(row).alias("first"), F.count("*").alias("copies"))
+    named = stored(smallest.join(linked, "digest", "left"), "named_sets")
+    groups = named.where("component is not null").groupBy("component").agg(F.min("first").alias("smallest"))
+    names = stored(named.join(groups, "component", "left").where("copies > 1 or component is not null")
+                   .select("digest", F.coalesce("smallest", "first").alias("first")), "names")
+    return sketches.drop("id_key", "keys").join(names, "digest", "left")
+
+
 def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` % (65 to 100).
 
@@ -316,17 +331,19 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) ->
     null text or one without words has none and links with nothing.  Repeated rows are kept, each
     with its result; a null doc_id is kept and never names a component that has another.
     """
-    Agreement(percent)
-    documents = documents.select("doc_id", "text")
-    sketches = stored(_sketches(documents, size, percent), "sketches")
-    linked = connected_components(_links(documents, sketches, size, percent)).withColumnRenamed("node", "digest")
-    smallest = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    named = stored(smallest.join(linked, "digest", "left"), "named_sets")
-    groups = named.where("component is not null").groupBy("component").agg(F.min("first").alias("component_id"))
-    names = stored(named.join(groups, "component", "left").where("copies > 1 or component is not null")
-                   .select("digest", F.coalesce("component_id", "first").alias("component_id")), "names")
-    return sketches.select("doc_id", "n_shingles", "digest").join(names, "digest", "left") \
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _grouped(documents.select("doc_id", "text"), size, percent, F.col("doc_id")) \
+        .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+
+
+def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, text_key) of all documents but one in each group of ``ngram_components``; text_key is xxhash64 of the text.
+
+    The one left out has the smallest doc_id, or none if no document of the group has one.  Documents
+    are told apart by id and text, so one id may stand on different texts.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    grouped = _grouped(documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")), size, percent, row)
+    return grouped.where(F.col("first").isNotNull() & (F.col("first") != row)).select("doc_id", "text_key").distinct()
 
 
 def four_word_duplicates(spark: SparkSession, folder: str) -> DataFrame:
