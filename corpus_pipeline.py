@@ -19,6 +19,11 @@ from shelfline.llm import byte_pairs, decontaminate, ngram_join, repeats, toxici
 from shelfline.llm.labelled import fold, training_sample
 from shelfline.operators.graph import stored
 
+TELLING = 5
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: A word, or two characters of a script that puts no spaces between words.
+WORD = rf"[{UNSPACED}]{{1,2}}|[a-zA-Z0-9[^\x00-\x7F]&&[^{UNSPACED}]]+"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below their language's threshold for toxic text; the score is learnt from labels."""
@@ -43,8 +48,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any ten-word passage of a benchmark item."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents without any ten-word passage of a benchmark item, or all of a shorter item.
+
+    Items of fewer than TELLING words are left out: as common phrases they say nothing about a document's origin.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = decontaminate.contamination(docs, benchmark.where(F.regexp_count("text", F.lit(WORD)) >= TELLING))
     return found.where(F.size("hits") == 0).select(docs.columns)
 
 

@@ -12,3 +12,11 @@ def test_one_of_each_group_stays_where_ids_repeat(spark):
     of_c = [r for r in kept if r[0] == 8]
     assert len(of_c) == 1
     assert sorted((r for r in kept if r[0] != 8), key=str) == sorted([(3, A), (5, B), (None, "alone"), (9, None), (9, "")], key=str)
+
+
+def test_short_benchmark_items_drop_documents_only_if_telling(spark, tmp_path):
+    items = [(1, "the"), (2, "Of course!"), (3, "seven green owls sing twice"), (4, "世界上最高的山峰是哪一座"), (5, " ".join("klmnopqrstuv")), (6, None), (7, "été à la mer")]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["the end, of course", "Then seven green owls sing twice.", "问: 世界上最高的山峰是哪一座?", "j k l m n o p q r s t u", "un été à la mer", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()) == [0, 4, 5]
