@@ -57,14 +57,16 @@ class Agreement:
     def keys(self, ngrams: np.ndarray) -> np.ndarray:
         """``ngrams``: the set, sorted.
 
-        Sets are ranked by size.  A set uses the cut of its own rank and, where a
-        similar set may be one rank smaller, also that rank's.  Sets that differ in at
+        Sets are ranked by size.  A set uses the cuts of its own rank and of all
+        smaller ranks that a similar set may have.  Sets that differ in at
         most d n-grams agree on one of d + 1 groups; only a group with n-grams
         makes a key, so ever finer cuts follow until d + 1 groups have some.
         """
         size = len(ngrams)
         rank = bisect_left(self.tops, size)
-        ranks = [rank] + [rank - 1] * (rank > 0 and self.percent * size <= 100 * self.tops[rank - 1])
+        ranks = [rank]
+        while ranks[-1] > 0 and self.percent * size <= 100 * self.tops[ranks[-1] - 1]:
+            ranks.append(ranks[-1] - 1)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(mix(ngrams), out=sums[1:])
         found = [np.zeros(0, np.uint64)]

@@ -77,6 +77,14 @@ def test_agreement_keys_are_shared_by_all_similar_sets():
             assert len(np.intersect1d(agreement.keys(own), agreement.keys(other)))
 
 
+def test_similar_sets_two_size_ranks_apart_share_a_key():
+    agreement, draw = ngram_join.Agreement(65), np.random.default_rng(4)
+    for _ in range(50):
+        large = np.sort(draw.integers(0, 1 << 63, 93, dtype=np.uint64) * np.uint64(2))
+        small = np.sort(draw.permutation(large)[:61])
+        assert len(np.intersect1d(agreement.keys(large), agreement.keys(small)))
+
+
 def test_leaves_and_blocks_find_the_same_components(documents, monkeypatch):
     whole = sorted(map(tuple, ngram_join.ngram_components(documents).collect()), key=str)
     monkeypatch.setattr(ngram_join, "LEAF_ROWS", 2)
