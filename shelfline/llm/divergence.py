@@ -1,39 +1,36 @@
 """How far the sources of a language differ in their vocabulary, and which terms set each of them apart.
 
-Texts are factored into chunks between white space.  Chunks are counted where
-the documents lie; each globally distinct chunk is cut into terms once, and its
-terms are joined back to its counts.  A common word therefore costs one row per
-block of text, not one per occurrence.
-
-Whether a term is in enough documents is decided exactly with little data: a
-chunk carries the numbers of its first few documents only.  A term passes if
-one of its chunks is in enough documents; only where just the sum over its
-chunks is large enough are the documents themselves compared.
+Texts are factored into chunks between white space.  Chunks are counted where the
+documents lie, so a common word costs one row per block of text.  Equal chunks meet
+in one task, which cuts each distinct chunk into terms once and joins the terms to
+its counts; equal terms meet in another.
+
+Whether a term is in enough documents is decided exactly with little data: a row
+carries the numbers of its documents only until there are enough of them.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.hashing import SPACED, pieces, utf8
 from shelfline.operators.graph import stored
 
 #: Letters of ASCII and everything beyond it.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-SCALE = 1_000_000_000
+TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 #: Bytes of text whose chunks are counted together, and cells of the tables in which sources are compared.
 COUNTED_BYTES, CELLS = 16 << 20, 1 << 21
+#: Stands for a list of enough documents.
+ENOUGH = -1
 
-CHUNKS = "lang string, source string, chunk string, n bigint, docs array<bigint>"
-
-
-def _numbers(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    coded = column.dictionary_encode()
-    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
+COUNTS = "lang int, word string, docs array<bigint>, sources array<int>, n array<bigint>"
+NAMES = ["lang", "word", "docs", "sources", "n"]
 
 
 def _chunks(text: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -52,108 +49,184 @@ def _chunks(text: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.searchsorted(offsets, starts, "right") - 1, pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(bytes_))
 
 
-def _count_chunks(least: int):
-    """Rows (lang, source, text) to chunks with their occurrences and the numbers of their first ``least`` documents."""
+def _numbers(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    coded = column.dictionary_encode()
+    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
+
+
+def _lists(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
+    """One list for each row, of the values that it owns; ``owner`` ascends."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(owner, minlength=rows))), pa.int32()), pa.array(values))
+
+
+def _tally(lang: np.ndarray, words: pa.Array, row: np.ndarray, doc: np.ndarray, at: np.ndarray, source: np.ndarray, n: np.ndarray, least: int) -> pa.RecordBatch:
+    """Rows of COUNTS: distinct documents ``doc`` of ``row``, ascending, and occurrences ``n`` summed by (``at``, ``source``)."""
+    order = np.lexsort((source, at))
+    at, source, n = at[order], source[order], n[order]
+    starts = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(source, prepend=-1) != 0))
+    enough = np.bincount(row, minlength=len(lang)) >= least
+    enough[row[doc == ENOUGH]] = True
+    first = np.diff(row, prepend=-1) != 0
+    kept = first | ~enough[row]
+    doc = np.where(enough[row], ENOUGH, doc)
+    sums = np.add.reduceat(n, starts) if len(starts) else n
+    return pa.RecordBatch.from_arrays([pa.array(lang.astype(np.int32)), words.cast(pa.string()), _lists(row[kept], doc[kept], len(lang)),
+                                       _lists(at[starts], source[starts].astype(np.int32), len(lang)), _lists(at[starts], sums, len(lang))], NAMES)
+
+
+def _count(groups: dict[tuple[str, str], tuple[int, int]], least: int):
+    """Rows (lang, source, text) to counts of their chunks."""
     def count(batches):
         partition, before = TaskContext.get().partitionId() << 40, 0
         for batch in pieces(batches, 2, COUNTED_BYTES):
-            rows, chunks = _chunks(batch.column(2))
+            doc, chunks = _chunks(batch.column(2))
             chunk, texts = _numbers(chunks)
-            (lang, langs), (source, sources) = (_numbers(batch.column(k)) for k in (0, 1))
-            pair, n = np.unique(rows * len(texts) + chunk, return_counts=True)
-            rows, chunk = np.divmod(pair, max(len(texts), 1))
-            key = (lang * len(sources) + source)[rows] * len(texts) + chunk
-            order = np.argsort(key, kind="stable")
-            key, rows, n = key[order], rows[order], n[order]
-            starts = np.flatnonzero(np.diff(key, prepend=-1))
-            if len(starts):
-                sizes = np.diff(starts, append=len(key))
-                kept = np.arange(len(key)) - np.repeat(starts, sizes) < least
-                docs = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.minimum(sizes, least))), pa.int32()),
-                                                pa.array(partition + before + rows[kept]))
-                group, chunk = np.divmod(key[starts], len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(group // len(sources))), sources.take(pa.array(group % len(sources))),
-                     texts.take(pa.array(chunk)).cast(pa.string()), pa.array(np.add.reduceat(n, starts)), docs],
-                    ["lang", "source", "chunk", "n", "docs"])
+            own = np.array([groups[pair] for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())], np.int64)
+            pair, n = np.unique(doc * max(len(texts), 1) + chunk, return_counts=True)
+            doc, chunk = np.divmod(pair, max(len(texts), 1))
+            key, row = np.unique(own[doc, 0] * len(texts) + chunk, return_inverse=True)
+            order = np.argsort(row, kind="stable")
+            if len(key):
+                lang, chunk = np.divmod(key, len(texts))
+                yield _tally(lang, texts.take(pa.array(chunk)), row[order], partition + before + doc[order], row, own[doc, 1], n, least)
             before += batch.num_rows
 
     return count
 
 
+def _merge(rows: pa.Table, least: int) -> pa.RecordBatch:
+    """One row for each run of rows with equal lang and word."""
+    lang, word = rows.column(0).to_numpy(), rows.column(1).combine_chunks()
+    starts = np.flatnonzero((np.diff(lang, prepend=-1) != 0) | (np.diff(_numbers(word)[0], prepend=-1) != 0))
+    run = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(lang)))
+    docs, sources, n = (rows.column(k).combine_chunks() for k in (2, 3, 4))
+    owner = lambda lists: np.repeat(run, lists.value_lengths().to_numpy(zero_copy_only=False))
+    row, doc = owner(docs), docs.flatten().to_numpy()
+    order = np.lexsort((doc, row))
+    row, doc = row[order], doc[order]
+    new = (np.diff(row, prepend=-1) != 0) | (np.diff(doc, prepend=ENOUGH) != 0)
+    return _tally(lang[starts], word.take(pa.array(starts)), row[new], doc[new], owner(sources), sources.flatten().to_numpy(), n.flatten().to_numpy(), least)
+
+
+def _merged(batches, least: int):
+    """Rows in order of lang and word, merged; only one row is ever held back, however often a word comes."""
+    held = []
+    for batch in batches:
+        if batch.num_rows:
+            rows = _merge(pa.Table.from_batches([*held, batch]), least)
+            yield rows.slice(0, rows.num_rows - 1)
+            held = [rows.slice(rows.num_rows - 1)]
+    yield from held
+
+
+def _factor(least: int):
+    """Counts of chunks, in order, to counts of their terms."""
+    def factor(batches):
+        for rows in _merged(batches, least):
+            chunk, texts = _numbers(rows.column(1))
+            terms = [TERM.findall(text) for text in texts.to_pylist()]
+            found = [terms[k] for k in chunk]
+            row = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            columns = [c.take(row) for c in rows.columns]
+            columns[1] = pa.array([term for own in found for term in own], pa.string())
+            yield pa.RecordBatch.from_arrays(columns, NAMES)
+
+    return factor
+
+
+def _keep(least: int):
+    """Counts of terms, in order, to those of the terms in enough documents."""
+    def keep(batches):
+        for rows in _merged(batches, least):
+            docs = rows.column(2)
+            first = docs.flatten().to_numpy()[np.append(0, np.cumsum(docs.value_lengths().to_numpy(zero_copy_only=False)))[:-1]] if rows.num_rows else np.zeros(0)
+            yield rows.filter(pa.array(first == ENOUGH))
+
+    return keep
+
+
+class Vocabulary:
+    """The terms in at least ``least`` documents of their language, with their occurrences in each source.
+
+    The report below has a row for each pair of sources of a language, so the list of
+    sources that the driver holds is as small as the square root of the result.
+    """
+
+    def __init__(self, documents: DataFrame, least: int):
+        clean = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
+        self.sources = [tuple(r) for r in clean.select("lang", "source").distinct().orderBy("lang", "source").collect()]
+        self.langs = sorted({lang for lang, _ in self.sources})
+        groups = {pair: (self.langs.index(pair[0]), k) for k, pair in enumerate(self.sources)}
+        by_word = lambda rows: rows.repartition("word").sortWithinPartitions("word", "lang")
+        chunks = clean.mapInArrow(_count(groups, least), COUNTS)
+        self.terms = stored(by_word(by_word(chunks).mapInArrow(_factor(least), COUNTS)).mapInArrow(_keep(least), COUNTS).drop("docs"), "terms")
+
+
 def term_counts(documents: DataFrame, least: int = 10) -> DataFrame:
     """Occurrences n of each term in each (lang, source), for terms in at least ``least`` documents of the language.
 
     Terms are runs of letters (see TERM) with A-Z in lower case.  Every row of ``documents`` is a document, repeated
     ones included; null lang, source and text read as ''.  Other columns are ignored.
     """
-    clean = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    chunks = stored(clean.mapInArrow(_count_chunks(least), CHUNKS), "chunks")
-    spread = chunks.groupBy("lang", "chunk").agg(F.sum(F.size("docs")).alias("docs"))
-    lexicon = stored(chunks.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term")), "lexicon")
-    by_chunk = lexicon.distinct()
-    reach = stored(spread.join(by_chunk, "chunk").groupBy("lang", "term")
-                   .agg(F.max("docs").alias("one"), F.sum("docs").alias("all")).where(F.col("all") >= least), "reach")
-    open_ = reach.where(F.col("one") < least).select("lang", "term")
-    proven = chunks.join(by_chunk, "chunk").join(open_, ["lang", "term"]).select("lang", "term", F.explode("docs").alias("doc")) \
-        .distinct().groupBy("lang", "term").agg(F.count("*").alias("docs")).where(F.col("docs") >= least)
-    kept = reach.where(F.col("one") >= least).select("lang", "term").unionByName(proven.select("lang", "term"))
-    return chunks.groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n")).join(lexicon, "chunk") \
-        .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(kept, ["lang", "term"], "left_semi") \
-        .select("lang", "source", "term", "n")
-
-
-def _share(n: Column | str, total: str, terms: str) -> Column:
-    """1 + floor(SCALE * (n + 2) / (total + 2 * terms)), exact for counts of any size."""
-    wide = lambda c: (F.col(c) if isinstance(c, str) else c).cast("decimal(20,0)")
-    return 1 + F.call_function("div", F.lit(SCALE).cast("decimal(10,0)") * (wide(n) + 2), wide(total) + 2 * wide(terms))
-
-
-def _compare(groups: dict[str, tuple[list[str], np.ndarray]]):
-    """Rows (lang, term, source, p) in order of lang and term to sums over these terms: (lang, source, item, value).
-
-    ``groups``: per language its sources and the share that a term missing there has.
-    """
-    widest = max((len(names) for names, _ in groups.values()), default=0)
-
-    def sums(lang: str, term: np.ndarray, source: list[str], p: np.ndarray, totals: dict) -> None:
-        names, missing = groups[lang]
-        place = {name: k for k, name in enumerate(names)}
-        row = np.cumsum(np.diff(term, prepend=term[:1]) != 0)
-        table = np.repeat(missing[:, None], row[-1] + 1, axis=1)
-        table[[place[s] for s in source], row] = p
-        total = totals.setdefault(lang, np.zeros((len(names), len(names)), np.int64))
-        for k in range(len(names) - 1):
-            apart, both = table[k + 1:] - table[k], table[k + 1:] + table[k]
-            total[k, k + 1:] += (apart * apart // both).sum(1)
-
-    def run(batches):
-        totals, held = {}, None
+    words = Vocabulary(documents, least)
+    names = documents.sparkSession.createDataFrame([(k, *pair) for k, pair in enumerate(words.sources)], "number int, lang string, source string")
+    return words.terms.select("word", F.explode(F.arrays_zip("sources", "n")).alias("x")).join(F.broadcast(names), F.col("x.sources") == F.col("number")) \
+        .select("lang", "source", F.col("word").alias("term"), "x.n")
+
+
+def share(n: np.ndarray, total: np.ndarray | int, terms: int) -> np.ndarray:
+    """1 + floor(10**9 * (n + 2) / (total + 2 * terms)), three digits at a time so that it never leaves 64 bits."""
+    whole = total + 2 * terms
+    out, rest = np.divmod(n + 2, whole)
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, whole)
+        out = out * 1000 + digits
+    return out + 1
+
+
+def _measure(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
+
+
+def _compare(sources: list[tuple[str, str]], langs: list[str], totals: np.ndarray, terms: np.ndarray, top: int):
+    """Rows (lang, word, sources, n) to (source number, part, item, value): sums over these terms, and each source's best of them."""
+    own = [np.array([k for k, (lang, _) in enumerate(sources) if lang == name]) for name in langs]
+    place = np.concatenate([np.arange(len(x)) for x in own]) if own else np.zeros(0, np.int64)
+
+    def part(rows: pa.RecordBatch, lang: int, total: np.ndarray):
+        groups, lists, n = own[lang], rows.column(2), rows.column(3)
+        row = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
+        counts = np.zeros((len(groups), rows.num_rows), np.int64)
+        counts[place[lists.flatten().to_numpy()], row] = n.flatten().to_numpy()
+        p = share(counts, totals[groups][:, None], terms[lang])
+        for k in range(len(groups) - 1):
+            total[k, k + 1:] += _measure(p[k + 1:], p[k]).sum(1)
+        q = share(counts.sum(0), totals[groups].sum(), terms[lang])
+        group, row = np.nonzero((counts > 0) & (p > q))
+        found = pa.table({"source": groups[group], "value": _measure(p[group, row], q[row]), "item": rows.column(1).take(pa.array(row))})
+        found = found.sort_by([("source", "ascending"), ("value", "descending"), ("item", "ascending")])
+        at = found.column("source").to_numpy()
+        return found.filter(pa.array(np.arange(len(at)) - np.searchsorted(at, at) < top))
+
+    def rows_of(source, part_, item, value):
+        return pa.RecordBatch.from_arrays([pa.array(source, pa.int32()), pa.array([part_] * len(source), pa.string()), item, value], ["number", "part", "item", "value"])
+
+    def compare(batches):
+        sums = [np.zeros((len(x), len(x)), np.int64) for x in own]
         for batch in batches:
-            held = pa.Table.from_batches([batch] if held is None else held.to_batches() + [batch])
-            if held.num_rows * widest >= CELLS:
-                held = flush(held, totals, False)
-        if held:
-            flush(held, totals, True)
-        for lang, total in totals.items():
-            a, b = np.nonzero(np.triu(np.ones_like(total), 1))
-            names, value = pa.array(groups[lang][0]), pa.array(np.concatenate([total[a, b]] * 2))
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(value), pa.string()), names.take(pa.array(np.append(a, b))),
-                                              names.take(pa.array(np.append(b, a))), value], ["lang", "source", "item", "value"])
-
-    def flush(table: pa.Table, totals: dict, last: bool):
-        """Add up all terms but the last, whose rows may go on, and return what is left."""
-        lang, _ = _numbers(table.column(0).combine_chunks())
-        term, _ = _numbers(table.column(1).combine_chunks())
-        starts = np.flatnonzero((np.diff(lang, prepend=-1) != 0) | (np.diff(term, prepend=-1) != 0))
-        end = len(lang) if last else starts[-1]
-        edges = np.append(np.flatnonzero(np.diff(lang[:end], prepend=-1)), end)
-        for a, b in zip(edges[:-1], edges[1:]):
-            part = table.slice(a, b - a)
-            sums(part.column(0)[0].as_py(), term[a:b], part.column(2).to_pylist(), part.column(3).to_numpy(), totals)
-        return table.slice(end)
-
-    return run
+            lang = batch.column(0).to_numpy()
+            for k in np.unique(lang):
+                mine = batch.filter(pa.array(lang == k))
+                size = max(1, CELLS // len(own[k]))
+                for at in range(0, mine.num_rows, size):
+                    for found in part(mine.slice(at, size), k, sums[k]).to_batches():
+                        yield rows_of(found.column(0).to_numpy().astype(np.int32), "term", found.column(2), found.column(1))
+        for groups, total in zip(own, sums):
+            a, b = np.nonzero(total)
+            both = np.concatenate([groups[a], groups[b]]).astype(np.int32), np.concatenate([groups[b], groups[a]])
+            yield rows_of(both[0], "pair", pa.array([sources[k][1] for k in both[1]], pa.string()), pa.array(np.concatenate([total[a, b]] * 2)))
+
+    return compare
 
 
 def source_divergence(documents: DataFrame, least: int = 10, top: int = 10) -> DataFrame:
@@ -165,29 +238,20 @@ def source_divergence(documents: DataFrame, least: int = 10, top: int = 10) -> D
     the same measure of it.  p and q are smoothed shares in billionths.  The language's terms are those of
     ``term_counts``; a language without any gives pairs of value 0.  An empty table gives no rows.
     """
-    counts = stored(term_counts(documents, least), "term_counts")
-    sources = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    langs = whole.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = stored(sources.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0), "sources")
-    shares = counts.join(F.broadcast(groups), ["lang", "source"]).withColumn("p", _share("n", "total", "terms"))
-
-    # The report has a row for each pair of these sources, so their list is as small as the square root of the result.
-    found: dict[str, list] = {}
-    for row in groups.where("terms > 0").withColumn("p", _share(F.lit(0), "total", "terms")).orderBy("lang", "source").collect():
-        found.setdefault(row.lang, []).append((row.source, row.p))
-    known = {lang: ([s for s, _ in own], np.array([p for _, p in own], np.int64)) for lang, own in found.items()}
-    pairs = sources.alias("a").join(sources.select("lang", F.col("source").alias("item")), "lang").where("source <> item")
-    compared = shares.select("lang", "term", "source", "p").repartition("lang", "term").sortWithinPartitions("lang", "term") \
-        .mapInArrow(_compare(known), "lang string, source string, item string, value bigint").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    pairs = pairs.join(compared, ["lang", "source", "item"], "left").select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
-
-    typical = shares.join(whole, ["lang", "term"]).withColumn("q", _share("lang_n", "lang_total", "terms")).where("p > q") \
-        .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
-    order = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    ranked = typical.withColumn("rank", order).where(F.col("rank") <= top)
-    return pairs.withColumn("rank", order).unionByName(ranked)
+    spark, words = documents.sparkSession, Vocabulary(documents, least)
+    totals, terms = np.zeros(len(words.sources), np.int64), np.zeros(len(words.langs), np.int64)
+    for number, total in words.terms.select(F.explode(F.arrays_zip("sources", "n")).alias("x")).groupBy("x.sources").agg(F.sum("x.n")).collect():
+        totals[number] = total
+    for number, size in words.terms.groupBy("lang").count().collect():
+        terms[number] = size
+    names = spark.createDataFrame([(k, *pair) for k, pair in enumerate(words.sources)], "number int, lang string, source string")
+    found = words.terms.mapInArrow(_compare(words.sources, words.langs, totals, terms, top), "number int, part string, item string, value bigint") \
+        .join(F.broadcast(names), "number").select("lang", "source", "part", "item", "value")
+    none = names.join(names.select("lang", F.col("source").alias("item")), "lang").where("source <> item") \
+        .select("lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("bigint").alias("value"))
+    return found.unionByName(none).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")) \
+        .selectExpr("*", "row_number() over (partition by lang, source, part order by value desc, item) rank") \
+        .where((F.col("part") == "pair") | (F.col("rank") <= top))
 
 
 def document_sources(spark: SparkSession, folder: str) -> DataFrame:
