@@ -215,7 +215,7 @@ def first_seen_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = tables.item_pages(spark, base_dir)
-    intact = listings.listing_status(listings.parsed_distinct_pages(pages)).where("intact")
+    intact = listings.listing_status(listings.page_facts(pages)).where("intact")
     return history.run_diff(_items(spark, base_dir), intact)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.listings import listing_status, parsed_distinct_pages
+from shelfline.operators.listings import listing_status, page_facts
 from shelfline.operators.taxonomy import tree_nodes, valid_trees
 from shelfline.operators.variant import raw
 
@@ -41,7 +41,7 @@ def listing_coverage(trees: DataFrame, pages: DataFrame) -> DataFrame:
         "tree_run_id", F.try_variant_get("node", "$.id", "string").alias("category_id")) \
         .where(F.col("category_id").isNotNull()).distinct()
     leaf_counts = leaves.groupBy("tree_run_id").agg(F.count(F.lit(1)).alias("leaves"))
-    status = listing_status(parsed_distinct_pages(pages)).select("run_id", "category_id", "intact")
+    status = listing_status(page_facts(pages)).select("run_id", "category_id", "intact")
     marked = status.join(serving, "run_id").join(leaves.withColumn("is_leaf", F.lit(True)),
                                                  ["tree_run_id", "category_id"], "left")
     per_run = marked.groupBy("run_id", "tree_run_id").agg(

@@ -7,13 +7,13 @@ to T all exist as JSON with an items array, T being page 1's
 ``totalPages`` (at least 1).  Only intact listings yield items, because
 the load writes a category only after its last page arrived.
 
-Plan shape: replays are removed with one hash shuffle on the page key
-(map-side combined, so a heavily replayed page never concentrates in one
-task).  Listing completeness is aggregated over a narrow per-page summary
-(no bodies), again map-side combined, so a hot category costs nothing
-extra.  The small status table is joined back on (run_id, category_id);
-adaptive execution turns that join into a broadcast when the status table
-is small and splits hot keys otherwise.
+Plan shape: reports that need no whole items parse each reply in the scan,
+keep a few numbers of it (:func:`page_facts`), and only then remove replays,
+so no body is ever shuffled.  Jobs that need the items shuffle each page
+once, on its key.  Listing completeness is aggregated over narrow per-page
+rows with map-side combination.  The small status table is joined back on
+(run_id, category_id); adaptive execution turns that join into a broadcast
+when the status table is small and splits hot keys otherwise.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.scalars import in_stock_flag, wall_micros
 from shelfline.operators.variant import field, is_number, is_object, json_value
+from shelfline.session import checkpoint_dir
 
 PAGE_KEY = ["run_id", "category_id", "page_no"]
 LISTING_KEY = ["run_id", "category_id"]
@@ -56,8 +57,33 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_facts(pages: DataFrame, **measures: Column) -> DataFrame:
+    """One narrow row per distinct page, stored once: its key, times, what a listing check needs, and ``measures``.
+
+    A measure is computed from the columns of :func:`parse_pages` where the reply is read.
+    """
+    facts = parse_pages(pages).select(
+        *PAGE_KEY, "fetched_at", "landed_at", "is_json", F.col("items").isNotNull().alias("has_items"), "total_pages",
+        F.coalesce(F.size("items"), F.lit(0)).alias("n_items"), *[m.alias(name) for name, m in measures.items()])
+    checkpoint_dir(pages.sparkSession)
+    return facts.dropDuplicates(PAGE_KEY).checkpoint(eager=True)
+
+
+def item_objects() -> Column:
+    """The items of a parsed page that are objects; no others count as items."""
+    return F.filter("items", is_object)
+
+
+def counted_pages(facts: DataFrame) -> DataFrame:
+    """``facts`` of the pages 1..T of intact listings."""
+    status = listing_status(facts).where("intact").select(*LISTING_KEY, "pages_expected")
+    return facts.join(status, LISTING_KEY).where((F.col("page_no") >= 1) & (F.col("page_no") <= F.col("pages_expected")))
+
+
 def page_summary(parsed: DataFrame) -> DataFrame:
     """Narrow per-page facts (no body), for listing-level checks."""
+    if "has_items" in parsed.columns:
+        return parsed.select(*PAGE_KEY, "is_json", "has_items", "total_pages", "n_items")
     return parsed.select(
         *PAGE_KEY,
         "is_json",
@@ -120,8 +146,6 @@ def parsed_distinct_pages(pages: DataFrame, materialize: bool = True) -> DataFra
     """
     parsed = parse_pages(distinct_pages(pages)).drop("body", "doc")
     if materialize:
-        from shelfline.session import checkpoint_dir
-
         checkpoint_dir(parsed.sparkSession)
         parsed = parsed.checkpoint(eager=True)
     return parsed
@@ -181,14 +205,14 @@ def item_rows(pages: DataFrame, keep_item: bool = False) -> DataFrame:
 
 def corrupt_categories(pages: DataFrame) -> DataFrame:
     """Listings dropped whole, with the first failing check."""
-    status = listing_status(parse_pages(distinct_pages(pages)))
+    status = listing_status(page_facts(pages))
     return status.where(~F.col("intact")).select(
         "run_id", "category_id", "reason", "pages_present", "total_pages")
 
 
 def missing_pages(pages: DataFrame) -> DataFrame:
     """Page numbers 2..T that a listing announced on a readable page 1 but never delivered."""
-    parsed = parse_pages(distinct_pages(pages))
+    parsed = page_facts(pages)
     first = parsed.where((F.col("page_no") == 1) & (F.col("total_pages") >= 2)).select(
         *LISTING_KEY, F.explode(F.sequence(F.lit(2), F.col("total_pages"))).alias("page_no"))
     present = parsed.select(*PAGE_KEY)
@@ -199,7 +223,7 @@ def next_page_requests(pages: DataFrame) -> DataFrame:
     """Paging cursor of every page whose reply links to a next page."""
     from shelfline.functions.scalars import drop_api_key, page_cursor
 
-    parsed = parse_pages(distinct_pages(pages)).where(F.col("next_page").isNotNull())
+    parsed = parse_pages(pages).where(F.col("next_page").isNotNull()).select(*PAGE_KEY, "next_page").dropDuplicates(PAGE_KEY)
     return parsed.select(*PAGE_KEY, page_cursor("next_page").alias("cursor"),
                          drop_api_key("next_page").alias("next_page_path"))
 
@@ -224,18 +248,12 @@ def replay_counts(pages: DataFrame) -> DataFrame:
 
 def pull_counts(pages: DataFrame) -> DataFrame:
     """Pages, items, in-stock items and distinct items per intact listing (empty ones included)."""
-    parsed = parse_pages(distinct_pages(pages))
-    status = listing_status(parsed).where("intact").select(*LISTING_KEY, "pages_expected")
-    items = (
-        parsed.join(status, LISTING_KEY)
-        .where((F.col("page_no") >= 1) & (F.col("page_no") <= F.col("pages_expected")))
-        .select(*LISTING_KEY, F.explode("items").alias("item")).where(is_object(F.col("item")))
-        .select(*LISTING_KEY, in_stock_flag(field(F.col("item"), "stock", "string")).alias("flag"),
-                field(F.col("item"), "itemId", "bigint").alias("item_id"))
-        .groupBy(*LISTING_KEY)
-        .agg(F.count(F.lit(1)).alias("items"), F.sum("flag").cast("bigint").alias("in_stock"),
-             F.count_distinct("item_id").alias("distinct_items"))
-    )
+    marks = F.transform(item_objects(), lambda x: F.struct(
+        field(x, "itemId", "bigint").alias("item_id"), in_stock_flag(field(x, "stock", "string")).alias("flag")))
+    facts = page_facts(pages, marks=marks)
+    status = listing_status(facts).where("intact").select(*LISTING_KEY, "pages_expected")
+    items = counted_pages(facts).select(*LISTING_KEY, F.explode("marks").alias("m")).groupBy(*LISTING_KEY).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("m.flag").cast("bigint").alias("in_stock"), F.count_distinct("m.item_id").alias("distinct_items"))
     return (
         status.join(items, LISTING_KEY, "left")
         .select(*LISTING_KEY, F.col("pages_expected").cast("int").alias("pages"),

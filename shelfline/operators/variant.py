@@ -16,12 +16,16 @@ NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 def json_value(text: str) -> Column:
     """The text as a JSON value; NULL unless the whole text is one value.
 
-    ``try_parse_json`` alone ignores what follows the first value.  Text with an
-    object that repeats a key is not taken as JSON either: which value was meant is unknown.
+    ``try_parse_json`` ignores what follows the first value.  So the text is read as the first of two elements
+    of an array whose second is the text's own hash: only if nothing in the text closes the array early, or
+    adds an element, does the hash come second and last.  Text with an object that repeats a key is not
+    taken as JSON either: which value was meant is unknown.
     """
-    alone = lambda v: F.when(F.variant_get(v, "$[1]", "variant").isNull(), F.variant_get(v, "$[0]", "variant"))
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
-    return F.get(F.transform(F.array(listed), alone), 0)
+    mark = F.xxhash64(F.col(text))
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    first = lambda v: F.when((F.try_variant_get(v, "$[1]", "bigint") == mark) & F.variant_get(v, "$[2]", "variant").isNull(),
+                             F.variant_get(v, "$[0]", "variant"))
+    return F.get(F.transform(F.array(both), first), 0)
 
 
 def is_object(v: Column) -> Column:

@@ -6,7 +6,8 @@ from shelfline.operators import catalog, listings, search, stats
 from tests.helpers import T0, catalog_df, item, pages_df
 
 # Made-up replies: none is one whole JSON value with unambiguous keys.
-BROKEN = ['503 Service Unavailable', '{"items":[],"totalPages":1} <html>', '{"items":[],"items":[]}', '', '{"items":[]},{}']
+BROKEN = ['503 Service Unavailable', '{"items":[],"totalPages":1} <html>', '{"items":[],"items":[]}', '', '{"items":[]},{}',
+          '{"items":[],"totalPages":1}] <html>', '{"items":[],"totalPages":1},"end"]']
 
 
 def test_broken_replies_drop_their_listing(spark):
