@@ -72,7 +72,8 @@ def stage_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_items(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = tables.item_pages(spark, base_dir)
-    return staging.initial_rejects(pages).unionByName(staging.refresh_rejects(pages)).unionByName(
+    intact = listings.intact_pages(pages)
+    return staging.initial_rejects(pages, intact).unionByName(staging.refresh_rejects(pages, intact)).unionByName(
         trending.trending_rejects(tables.trend_replies(spark, base_dir)))
 
 

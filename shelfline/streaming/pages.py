@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfline.functions.scalars import IN_STOCK_WORDS, in_stock_flag
 from shelfline.operators.listings import PAGE_KEY
+from shelfline.operators.ordered import sequence_within
 from shelfline.operators.variant import field, is_object, json_value
-from shelfline.sources.tables import ITEM_PAGES
+from shelfline.session import checkpoint_dir
+from shelfline.sources.tables import ITEM_PAGES, column_names
+from shelfline.streaming.batches import latest_batch, read_batches, write_batch
 
 
 def read_landed_pages(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -103,6 +104,7 @@ def watermarked_pull_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
 ALERT_SCHEMA = ("item_id bigint, run_id bigint, category_id string, page_no int, position int, "
                 "fetched_at timestamp_ntz, landed_at timestamp_ntz, from_flag int, to_flag int")
+LANDING = ["landed_at", "fetched_at", "category_id", "page_no", "run_id", "position"]
 
 
 def sighting_rows(pages: DataFrame) -> DataFrame:
@@ -116,40 +118,46 @@ def sighting_rows(pages: DataFrame) -> DataFrame:
     ).where(F.col("item_id").isNotNull())
 
 
-def _alerts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    df = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-    df = df.sort_values(["landed_at", "fetched_at", "category_id", "page_no", "position"], kind="mergesort")
-    prev = state.get[0] if state.exists else None
-    flags = df["flag"].astype("int64").tolist()
-    out_idx, from_flags = [], []
-    for i, f in enumerate(flags):
-        if prev is not None and f != prev:
-            out_idx.append(i)
-            from_flags.append(prev)
-        prev = f
-    state.update((int(prev),))
-    if out_idx:
-        sel = df.iloc[out_idx].copy()
-        sel["from_flag"] = from_flags
-        sel["to_flag"] = sel["flag"]
-        yield sel[["item_id", "run_id", "category_id", "page_no", "position", "fetched_at", "landed_at",
-                   "from_flag", "to_flag"]]
+def flag_changes(sightings: DataFrame, last: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Alerts among ``sightings``, and every seen item's last flag; ``last`` (item_id, flag) is what was known before.
+
+    An item's sightings are numbered in landing order by the hour they landed in, so that even one item with a large
+    share of all sightings is spread over tasks; each row then meets the row with the next number by an equi-join.
+    """
+    hour = F.date_trunc("hour", F.col("landed_at"))
+    numbered = sequence_within(sightings, ["item_id"], LANDING, "seq", hour).select("item_id", "seq", *[c for c in sightings.columns if c != "item_id"]) \
+        .checkpoint(eager=True)
+    before = numbered.select("item_id", (F.col("seq") + 1).alias("seq"), F.col("flag").alias("from_flag"))
+    if last is not None:
+        before = before.unionByName(last.select("item_id", F.lit(1).cast("bigint").alias("seq"), F.col("flag").alias("from_flag")))
+    alerts = numbered.join(before, ["item_id", "seq"]).where("flag <> from_flag").withColumn("to_flag", F.col("flag"))
+    newest = numbered.groupBy("item_id").agg(F.max_by("flag", "seq").alias("flag"))
+    if last is not None:
+        newest = newest.unionByName(last.join(newest, "item_id", "left_anti"))
+    return alerts.select(*column_names(ALERT_SCHEMA)), newest
+
+
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts delivered so far, each once."""
+    found = read_batches(spark, os.path.join(out_dir, "alerts"))
+    return spark.createDataFrame([], ALERT_SCHEMA) if found is None else found
 
 
 def stock_alert_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                        files_per_trigger: int | None = None):
     """Alert when a landed page shows an item's in-stock flag changed since its previous sighting.
 
-    Per-item state is one integer (the last flag), kept by
-    ``applyInPandasWithState`` grouped by item id; sightings of an item
-    within a trigger are ordered by landing, then fetch time, category,
-    page and position.  The file sink delivers each alert once.
+    The state is a stored table with the last flag of each item.  A repeated batch writes a new attempt, and
+    :func:`read_alerts` takes one attempt of each batch.  Sightings are ordered by landing, then fetch time, category,
+    page, run and position; steps must arrive in the order of landing.
     """
+    checkpoint_dir(spark)
+    alerts_dir, flags_dir = (os.path.join(out_dir, n) for n in ("alerts", "flags"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        alerts, flags = flag_changes(sighting_rows(batch), latest_batch(spark, flags_dir, batch_id))
+        write_batch(alerts, alerts_dir, batch_id)
+        write_batch(flags, flags_dir, batch_id)
+
     pages = read_landed_pages(spark, landing_dir, files_per_trigger).dropDuplicates(PAGE_KEY)
-    alerts = sighting_rows(pages).groupBy("item_id").applyInPandasWithState(
-        _alerts, outputStructType=ALERT_SCHEMA, stateStructType="flag int", outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout)
-    q = (alerts.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
-    return _run(q)
+    return _run(pages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

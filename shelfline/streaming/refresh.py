@@ -1,165 +1,71 @@
 """Keep the catalog current as item pages land, in bounded steps.
 
-Each micro-batch (``foreachBatch``) does four things, every write going
-to a new attempt folder of the batch (``batch=<id>/a=<attempt>``); readers
-take the newest finished attempt of each batch, so a replayed batch
-supersedes its earlier attempt and nothing is ever overwritten:
-
-1. store the batch's page replies not seen before (``state/pages``);
-2. find listings that became intact with these pages, judged over all
-   pages of those listings landed so far (``state/applied``);
-3. stage the items of those listings (``state/staged``), quarantining
-   items that lack a required key (``state/rejects``);
-4. recompute the catalog rows of the affected items only, from the
-   starting catalog and every staged sighting of those items, and write
-   the next catalog version (``catalog/v=<batch>``).
-
-Work per batch is proportional to the batch and to the affected items'
-history, not to the whole catalog's history, except for the final union
-that writes the next full version.  Inserted rows take their insert-only
-columns and their id order from each item's first-landed staged row.
+The state is one row per item: its first-landed and its newest sighting.  Both are
+minima, so sightings may be added in any order and in any number of steps; the catalog
+is always the starting catalog merged with the state, ids of inserted rows included.
+
+Each micro-batch (``foreachBatch``) does three things, every write going to a new attempt
+folder of the batch (``batch=<id>/a=<attempt>``); readers take the newest finished attempt
+of each batch, so a replayed batch supersedes its earlier attempt and nothing is ever
+overwritten:
+
+1. store the page replies not seen before, with a few facts on each (``state/pages``);
+2. find listings that became intact with these pages, judged by the facts on all their
+   pages so far (``state/applied``), and keep aside items without a required key (``state/rejects``);
+3. merge their items into the state (``state/items``) and write the next catalog version (``catalog/v=<batch>``).
+
+Bodies are read for new pages and newly intact listings only.  State and catalog are written whole: a plain table has
+no row-level update.
 """
 
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.scalars import FEED_SITE
 from shelfline.operators import merge
-from shelfline.operators.listings import LISTING_KEY, PAGE_KEY, listing_status, parse_pages
+from shelfline.operators.listings import LISTING_KEY, PAGE_KEY, intact_pages, listing_status, parse_pages
 from shelfline.operators.staging import refresh_rejects, staged_rows
 from shelfline.sources import sinks
-from shelfline.sources.tables import CATALOG, CATALOG_COLUMNS
+from shelfline.sources.tables import CATALOG, ITEM_PAGES, column_names
+from shelfline.streaming.batches import latest_batch, read_batches, write_batch
 from shelfline.streaming.pages import read_landed_pages
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
-    """Write a new attempt of this batch's output; returns its folder."""
-    path = os.path.join(folder, f"batch={batch_id:020d}", f"a={time.time_ns():020d}")
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def _read_batches(spark: SparkSession, folder: str, upto: int, inclusive: bool) -> DataFrame | None:
-    """Union of the newest finished attempt of each batch below ``upto`` (or up to it)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    paths = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            n = int(name.split("=", 1)[1])
-            if n < upto or (inclusive and n == upto):
-                attempts = sorted(a.getPath().toString() for a in fs.listStatus(st.getPath())
-                                  if a.isDirectory() and a.getPath().getName().startswith("a=")
-                                  and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
-                if attempts:
-                    paths.append(attempts[-1])
-    if not paths:
-        return None
-    return spark.read.parquet(*paths)
-
-
-def _latest_catalog(spark: SparkSession, catalog_dir: str, before: int) -> DataFrame | None:
-    versions = [v for v in sinks.list_versions(spark, catalog_dir) if sinks.version_key(v) < before]
-    return spark.read.schema(CATALOG).parquet(versions[-1]) if versions else None
-
-
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, start_catalog: DataFrame, state_dir: str,
                 catalog_dir: str, site: int = FEED_SITE) -> None:
-    pages_dir = os.path.join(state_dir, "pages")
-    applied_dir = os.path.join(state_dir, "applied")
-    staged_dir = os.path.join(state_dir, "staged")
+    pages_dir, applied_dir, items_dir, rejects_dir = (os.path.join(state_dir, n) for n in ("pages", "applied", "items", "rejects"))
 
     new_pages = batch.dropDuplicates(PAGE_KEY)
-    seen = _read_batches(spark, pages_dir, batch_id, inclusive=False)
+    seen = read_batches(spark, pages_dir, batch_id, inclusive=False)
     if seen is not None:
         new_pages = new_pages.join(seen.select(*PAGE_KEY), PAGE_KEY, "left_anti")
-    pages_path = _write_batch(new_pages, pages_dir, batch_id)
+    known = parse_pages(new_pages).select(*column_names(ITEM_PAGES), "is_json", F.col("items").isNotNull().alias("has_items"), "total_pages",
+                                          F.coalesce(F.size("items"), F.lit(0)).alias("n_items"), F.lit(batch_id).cast("bigint").alias("step"))
+    touched = spark.read.parquet(write_batch(known, pages_dir, batch_id)).select(*LISTING_KEY).distinct()
 
-    all_pages = _read_batches(spark, pages_dir, batch_id, inclusive=True)
-    touched = spark.read.parquet(pages_path).select(*LISTING_KEY).distinct()
-    candidates = all_pages.join(touched, LISTING_KEY, "left_semi")
-    intact = listing_status(parse_pages(candidates)).where("intact").select(*LISTING_KEY)
-    done = _read_batches(spark, applied_dir, batch_id, inclusive=False)
+    facts = read_batches(spark, pages_dir, batch_id, inclusive=True).drop("body").join(touched, LISTING_KEY, "left_semi")
+    intact = listing_status(facts).where("intact").select(*LISTING_KEY)
+    done = read_batches(spark, applied_dir, batch_id, inclusive=False)
     if done is not None:
         intact = intact.join(done, LISTING_KEY, "left_anti")
-    newly = spark.read.parquet(_write_batch(intact, applied_dir, batch_id))
-
-    listed = candidates.join(newly, LISTING_KEY, "left_semi")
-    _write_batch(refresh_rejects(listed), os.path.join(state_dir, "rejects"), batch_id)
-    fresh = spark.read.parquet(_write_batch(staged_rows(listed), staged_dir, batch_id))
-    affected = fresh.where(F.col("external_product_id").isNotNull()).select(
-        F.col("external_product_id").alias("item_id")).distinct()
-
-    prev = _latest_catalog(spark, catalog_dir, batch_id)
-    if prev is None:
-        prev = merge.backfill_levels(start_catalog, site)
-    if fresh.isEmpty():
-        sinks.write_version(prev.select(*CATALOG_COLUMNS), catalog_dir, f"{batch_id:020d}")
+    newly = spark.read.parquet(write_batch(intact, applied_dir, batch_id))
+
+    steps = sorted(r.step for r in facts.join(newly, LISTING_KEY, "left_semi").select("step").distinct().collect())
+    states = latest_batch(spark, items_dir, batch_id)
+    if steps:
+        stored = read_batches(spark, pages_dir, batch_id, inclusive=True, first=steps[0]).where(F.col("step").isin(steps))
+        listed = intact_pages(stored.select(*column_names(ITEM_PAGES)).join(newly, LISTING_KEY, "left_semi"))
+        write_batch(refresh_rejects(stored, listed), rejects_dir, batch_id)
+        more = merge.item_states(merge.merge_source(staged_rows(stored, None, listed)))
+        states = spark.read.parquet(write_batch(more if states is None else merge.merge_states(states, more), items_dir, batch_id))
+    elif batch_id > 0:
         return
-
-    history = _read_batches(spark, staged_dir, batch_id, inclusive=True).join(
-        affected.withColumnRenamed("item_id", "external_product_id"), "external_product_id", "left_semi")
-    src = merge.merge_source(history)
-    payload = F.struct(*[F.col(c) for c in ["in_store_boolean", "stamp", "arrival", *merge.INSERT_COLS]])
-    versions = src.groupBy("item_id").agg(
-        F.min_by(payload, F.struct("landed_at", "arrival")).alias("first"),
-        F.min_by(merge._update_payload(), merge._newest_key()).alias("newest"))
-
-    start_matched, _ = merge._split_catalog(start_catalog, site)
-    start_ids = start_catalog.select("id")
-    redo_start = merge._apply_update(start_matched.join(
-        versions.select(F.col("item_id").alias("sku_num"), "newest"), "sku_num", "inner")).select(*CATALOG_COLUMNS)
-
-    prev_matched, _ = merge._split_catalog(prev, site)
-    prev_inserted = prev_matched.join(start_ids, "id", "left_anti") \
-        .join(versions.select(F.col("item_id").alias("sku_num"), "newest"), "sku_num", "inner")
-    cond = F.coalesce(F.col("created_at") < F.col("newest.stamp"), F.lit(False))
-    redo_inserted = prev_inserted.withColumns({
-        "in_store": F.when(cond, F.col("newest.in_store_boolean")).otherwise(F.col("in_store")),
-        "name": F.when(cond, F.col("newest.name")).otherwise(F.col("name")),
-        "price": F.when(cond, F.col("newest.price")).otherwise(F.col("price")),
-        "external_product_id": F.when(cond, F.col("newest.external_product_id")).otherwise(F.col("external_product_id")),
-        "updated_at": F.when(cond, F.col("newest.stamp")).otherwise(F.col("updated_at")),
-        "inventory_last_seen_at": F.when(cond, F.col("newest.stamp")).otherwise(F.col("inventory_last_seen_at")),
-    }).select(*CATALOG_COLUMNS)
-
-    known = prev_matched.select(F.col("sku_num").alias("item_id"))
-    brand_new = versions.join(known, "item_id", "left_anti")
-    start_id = merge.next_id(prev)
-    landed_order = brand_new.join(src.groupBy("item_id").agg(
-        F.min(F.struct("landed_at", "arrival")).alias("landing")), "item_id")
-    inserted = merge._apply_update(_insert_rows(landed_order, start_id, site)).select(*CATALOG_COLUMNS)
-
-    replaced = redo_start.select("id").unionByName(redo_inserted.select("id"))
-    untouched = prev.join(replaced, "id", "left_anti").select(*CATALOG_COLUMNS)
-    nxt = merge.backfill_levels(untouched.unionByName(redo_start).unionByName(redo_inserted).unionByName(inserted), site)
-    sinks.write_version(nxt, catalog_dir, f"{batch_id:020d}")
-
-
-def _insert_rows(items: DataFrame, start: int, site: int) -> DataFrame:
-    from shelfline.operators.sequence import consecutive_ids
-
-    numbered = consecutive_ids(items, [F.col("landing"), F.col("item_id")], start)
-    f = F.col("first")
-    return numbered.select(
-        "id", f["in_store_boolean"].alias("in_store"), f["name"].alias("name"),
-        f["category_path"].alias("category_path"), F.col("item_id").cast("string").alias("sku"),
-        f["url"].alias("url"), F.lit(site).cast("int").alias("site_type_id"), f["stamp"].alias("created_at"),
-        f["stamp"].alias("updated_at"), f["upc"].alias("upc"), f["unique_attrs"].alias("unique_attrs"),
-        f["stamp"].alias("inventory_last_seen_at"), f["orig_thumbnail_url"].alias("orig_thumbnail_url"),
-        f["orig_image_misc_url"].alias("orig_image_misc_url"), f["brand"].alias("brand"),
-        f["external_product_id"].alias("external_product_id"), f["price"].alias("price"), f["gender"].alias("gender"),
-        F.lit(None).cast("string").alias("menu_name"), F.lit(None).cast("string").alias("category_name"),
-        F.lit(None).cast("string").alias("subcategory_name"), "newest")
+    catalog = start_catalog if states is None else merge.merge_versions(start_catalog, merge.state_versions(states), site)
+    sinks.write_version(merge.backfill_levels(catalog, site), catalog_dir, f"{batch_id:020d}")
 
 
 def refresh_stream(spark: SparkSession, landing_dir: str, start_catalog_path: str, out_dir: str, checkpoint: str,
