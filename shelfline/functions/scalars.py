@@ -55,12 +55,16 @@ def strip_home_prefix(path: str | Column) -> Column:
     return F.when(p.ilike("Home Page%"), F.replace(p, F.lit(HOME_PREFIX), F.lit(""))).otherwise(p)
 
 
+def strip_one_home_prefix(path: str | Column) -> Column:
+    """The path without one leading 'Home Page/' in any case."""
+    p = col_(path)
+    return F.when(F.lower(F.substring(p, 1, len(HOME_PREFIX))) == HOME_PREFIX.lower(),
+                  F.substring(p, len(HOME_PREFIX) + 1, 1 << 30)).otherwise(p)
+
+
 def top_menu(path: str | Column) -> Column:
     """First segment of a path after removing one leading 'Home Page/' in any case."""
-    p = col_(path)
-    cleaned = F.when(F.lower(F.substring(p, 1, len(HOME_PREFIX))) == HOME_PREFIX.lower(),
-                     F.substring(p, len(HOME_PREFIX) + 1, 1 << 30)).otherwise(p)
-    return F.split_part(cleaned, F.lit("/"), F.lit(1))
+    return F.split_part(strip_one_home_prefix(path), F.lit("/"), F.lit(1))
 
 
 def match_key(name: str | Column, upc: str | Column) -> Column:

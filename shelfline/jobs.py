@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import catalog as cat_ops
-from shelfline.operators import history, listings, merge, search, staging, stats, taxonomy, trending
+from shelfline.operators import (history, listings, merge, price_history, search, similar_names, staging, stats, taxonomy,
+                                 trending)
 from shelfline.operators.variant import field
 from shelfline.plans import initial_load as initial_plan
 from shelfline.plans import refresh as refresh_plan
@@ -186,6 +187,10 @@ def search_quality(spark: SparkSession, base_dir: str) -> DataFrame:
                                  taxonomy.load_taxonomy(tables.tree_replies(spark, base_dir)))
 
 
+def search_hit_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return search.search_hit_agreement(tables.search_replies(spark, base_dir), listings.item_rows(tables.item_pages(spark, base_dir)))
+
+
 # --- item histories -----------------------------------------------------------
 
 def _items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,6 +233,14 @@ def upc_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.upc_conflicts(_items(spark, base_dir))
 
 
+def catalog_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_history.catalog_price_history(*_merge_inputs(spark, base_dir))
+
+
+def menu_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_history.menu_price_index(listings.item_rows(tables.item_pages(spark, base_dir)))
+
+
 # --- statistics ---------------------------------------------------------------
 
 def _items_with_brand(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,6 +331,19 @@ def products_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return roundtrip(tables.loaded_products(spark, base_dir).drop("index"), scratch_location(spark, "products_csv"))
 
 
+def load_into_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    merged = cat_ops.load_into_catalog(tables.loaded_products(spark, base_dir), tables.product_catalog(spark, base_dir))
+    return _versioned(spark, merged, "catalog")
+
+
+def similar_name_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar_names.similar_name_matches(tables.product_catalog(spark, base_dir))
+
+
+def outdated_category_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    return taxonomy.outdated_category_paths(tables.tree_replies(spark, base_dir), tables.product_catalog(spark, base_dir))
+
+
 # --- trending -----------------------------------------------------------------
 
 def trending_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.scalars import FEED_SITE, sku_number, text_key, trimmed, trimmed_or_null
+from shelfline.functions.scalars import FEED_SITE, in_stock_flag, parse_minute, sku_number, text_key, trimmed, trimmed_or_null
+from shelfline.operators import merge
 from shelfline.operators.graph import connected_components, stored
 from shelfline.sources.tables import LOADED_COLUMNS
 
@@ -143,16 +144,29 @@ DEDUP_KEYS = {
 }
 
 
+def load_order() -> Column:
+    """The order of flat product rows: created_at text, category_id, index, then the remaining columns; NULLs first."""
+    head = ["created_at", "category_id", "index"]
+    return F.struct(*head, *[c for c in LOADED_COLUMNS if c not in head])
+
+
 def dedup_products(products: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """First row per key (NULL key parts equal): by created_at text, category_id, index,
-    then the remaining columns in table order, NULLs first."""
+    """First row per key in :func:`load_order`; NULL key parts are equal."""
     keys = keys or DEDUP_KEYS["default"]
-    head = ["created_at", "category_id", "index"]
-    order = F.struct(*head, *[c for c in LOADED_COLUMNS if c not in head])
-    picked = products.groupBy(*keys).agg(F.min_by(F.struct(*LOADED_COLUMNS), order).alias("r"))
+    picked = products.groupBy(*keys).agg(F.min_by(F.struct(*LOADED_COLUMNS), load_order()).alias("r"))
     return picked.select(*[F.col(f"r.{c}").alias(c) for c in LOADED_COLUMNS])
 
 
+def load_into_catalog(products: DataFrame, catalog: DataFrame, site: int = FEED_SITE) -> DataFrame:
+    """The next catalog after merging the flat products of a full load by SKU.
+
+    Path levels are split anew from each path, not taken over: a load may have copied them from another product.
+    """
+    source = products.where(F.col("external_product_id").isNotNull()).withColumns({
+        "item_id": F.col("external_product_id"), "stamp": parse_minute("updated_at"), "arrival": load_order(), "in_store_boolean": in_stock_flag("in_store")})
+    return merge.backfill_levels(merge.merge_versions(catalog, merge.item_versions(source), site), site)
+
+
 def pulled_categories(products: DataFrame) -> DataFrame:
     return products.groupBy("category_id").agg(F.count(F.lit(1)).alias("rows"))
 

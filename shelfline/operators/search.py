@@ -16,18 +16,37 @@ def parsed_searches(replies: DataFrame) -> DataFrame:
         "run_id", "fetched_at", trimmed("upc").alias("upc"), doc.isNotNull().alias("is_json"),
         F.coalesce(F.size(items), F.lit(0)).cast("int").alias("hits"),
         F.try_variant_get(F.get(items, 0), "$.categoryNode", "string").alias("category_id"),
+        F.try_variant_get(F.get(items, 0), "$.itemId", "bigint").alias("item_id"),
     )
 
 
-def upc_categories(replies: DataFrame) -> DataFrame:
-    """Per trimmed UPC: category of the best hit in the latest readable reply."""
+def _chosen_replies(replies: DataFrame) -> DataFrame:
+    """Per trimmed UPC its latest readable reply ``c``; NULL where none is readable."""
     s = parsed_searches(replies).where(F.length("upc") > 0)
     upcs = s.select("upc").distinct()
     chosen = s.where("is_json").groupBy("upc").agg(
-        F.max_by(F.struct("category_id", "hits", "fetched_at"), F.struct("fetched_at", "run_id")).alias("c"))
-    return upcs.join(chosen, "upc", "left").select(
-        "upc", F.col("c.category_id").alias("category_id"), F.col("c.hits").alias("hits"),
-        F.col("c.fetched_at").alias("fetched_at"))
+        F.max_by(F.struct("category_id", "item_id", "hits", "fetched_at"), F.struct("fetched_at", "run_id")).alias("c"))
+    return upcs.join(chosen, "upc", "left")
+
+
+def upc_categories(replies: DataFrame) -> DataFrame:
+    """Per trimmed UPC: category of the best hit in the latest readable reply."""
+    return _chosen_replies(replies).select("upc", "c.category_id", "c.hits", "c.fetched_at")
+
+
+def search_hit_agreement(replies: DataFrame, items: DataFrame) -> DataFrame:
+    """Per trimmed UPC whether the best hit's category is one that lists the hit item.
+
+    Returns upc, hit_item_id, hit_category_id, listed_category_ids (sorted, over all runs) and agrees, which is NULL where
+    the hit names no category or no listing shows the item.
+    """
+    hits = _chosen_replies(replies).select("upc", F.col("c.item_id").alias("hit_item_id"), F.col("c.category_id").alias("hit_category_id"))
+    listed = items.select(F.col("item_id").alias("hit_item_id"), "category_id").join(hits.select("hit_item_id").distinct(), "hit_item_id", "left_semi") \
+        .groupBy("hit_item_id").agg(F.array_sort(F.collect_set("category_id")).alias("listed"))
+    found = F.coalesce("listed", F.array().cast("array<string>"))
+    agrees = F.when(F.size(found) > 0, F.array_contains(found, F.col("hit_category_id")))
+    return hits.join(listed, "hit_item_id", "left").select("upc", "hit_item_id", "hit_category_id", found.alias("listed_category_ids"),
+                                                          F.when(F.col("hit_category_id").isNotNull(), agrees).alias("agrees"))
 
 
 def search_quality(replies: DataFrame, taxonomy: DataFrame) -> DataFrame:

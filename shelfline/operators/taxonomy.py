@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.scalars import FEED_SITE, strip_one_home_prefix
 from shelfline.operators.variant import json_value, raw
 
 TAXONOMY_COLUMNS = ["index", "category_id", "name", "path"]
@@ -186,3 +187,29 @@ def subtree_item_counts(tree_replies: DataFrame, items: DataFrame) -> DataFrame:
                 F.coalesce("direct_items", F.lit(0)).cast("bigint").alias("direct_items"),
                 F.coalesce("subtree_items", F.lit(0)).cast("bigint").alias("subtree_items"))
     )
+
+
+def outdated_category_paths(tree_replies: DataFrame, catalog: DataFrame, site: int = FEED_SITE) -> DataFrame:
+    """Site rows whose category path the current tree doesn't have, and what became of the category.
+
+    The path is looked up in the latest earlier tree that has it.  The current tree's node with the same id says where
+    the category is now ('moved'); without one it was 'dropped'; a path that no tree ever had is 'unknown'.  Each
+    distinct path is looked up once.  Returns id, status, category_id, old_path and current_path.
+    """
+    trees = valid_trees(tree_replies).select("run_id", "fetched_at", "categories")
+    nodes = tree_nodes(trees).select("tree_run_id", "ord", F.try_variant_get("node", "$.id", "string").alias("category_id"),
+                                     F.try_variant_get("node", "$.path", "string").alias("path")) \
+        .join(F.broadcast(trees.select(F.col("run_id").alias("tree_run_id"), "fetched_at")), "tree_run_id").checkpoint(eager=True)
+    newest = F.struct("fetched_at", "tree_run_id")
+    current = nodes.agg(F.max(newest).alias("tree"))
+    now = nodes.join(F.broadcast(current), newest == F.col("tree"), "left_semi")
+    first = nodes.where(F.col("path").isNotNull()).groupBy("path", newest.alias("tree")).agg(F.min_by(F.struct("category_id"), "ord").alias("node"))
+    known = first.groupBy("path").agg(F.max_by("node", "tree").alias("node")).select(F.col("path").alias("old_path"), F.lit(True).alias("known"), "node.category_id")
+    places = now.where(F.col("category_id").isNotNull()).groupBy("category_id").agg(F.min_by(F.struct("path"), "ord").alias("place"))
+    products = catalog.where((F.col("site_type_id") == site) & F.col("category_path").isNotNull()) \
+        .select("id", strip_one_home_prefix("category_path").alias("old_path"))
+    paths = products.select("old_path").distinct().join(now.select(F.col("path").alias("old_path")), "old_path", "left_anti") \
+        .join(known, "old_path", "left").join(places, "category_id", "left")
+    status = F.when(F.col("known").isNull(), "unknown").when(F.col("place").isNull(), "dropped").otherwise("moved")
+    return products.join(paths.withColumn("status", status), "old_path") \
+        .select("id", "status", "category_id", "old_path", F.col("place.path").alias("current_path"))
