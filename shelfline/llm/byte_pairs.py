@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.hashing import mix, pieces
+from shelfline.llm.hashing import mix, pieces, released, small_batches
 
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -173,27 +173,31 @@ class Codec:
         return self.flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[ids] - ends + sizes, sizes)], ends
 
 
-def _mapped(table: DataFrame, column: str, added: str, kind: str, convert) -> DataFrame:
-    """``table`` with a column made by ``convert`` from batches of ``column``; a column of the same name gives way."""
+def _mapped(table: DataFrame, column: str, added: str, kind: str, convert, codec) -> DataFrame:
+    """``table`` with a column made by ``convert``, which uses ``codec``, from batches of ``column``; a column of the same name gives way."""
     others = [F.col(f"`{c}`") for c in table.columns if c != added]
     rows = table.select(F.struct(*others).alias("row"), F.col(column).alias("source"))
+    small_batches(table.sparkSession)
 
     def run(batches):
         for batch in pieces(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), convert(batch.column(1))], ["row", "made"])
+        codec(False)
 
     row = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {row}, made {kind}").select("row.*", F.col("made").alias(added))
+    return rows.mapInArrow(released(run), f"row {row}, made {kind}").select("row.*", F.col("made").alias(added))
 
 
 def _codec(table: DataFrame, rank_file: str):
-    """A codec per worker process, made from ranks that the driver read (one vocabulary, a few MB)."""
+    """A codec per task, until it is not wanted any more; made from ranks that the driver read (one vocabulary, a few MB)."""
     ranks, made = table.sparkSession.sparkContext.broadcast(read_ranks(rank_file)), []
 
-    def codec() -> Codec:
-        if not made:
+    def codec(wanted: bool = True) -> Codec | None:
+        if not wanted:
+            made.clear()
+        elif not made:
             made.append(Codec(ranks.value))
-        return made[0]
+        return made[0] if made else None
 
     return codec
 
@@ -210,7 +214,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
         data = ids.astype("<u4").tobytes()
         return pa.array([data[4 * a:4 * b] for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
 
-    return _mapped(documents, "text", "ids", "binary", convert)
+    return _mapped(documents, "text", "ids", "binary", convert, codec)
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -224,7 +228,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
         data = data.tobytes()
         return pa.array([data[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
 
-    return _mapped(encoded, "ids", "decoded", "binary", convert)
+    return _mapped(encoded, "ids", "decoded", "binary", convert, codec)
 
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.hashing import ALPHANUMERIC, pieces, utf8, words
+from shelfline.llm.hashing import ALPHANUMERIC, pieces, released, utf8, words
 from shelfline.operators.graph import stored
 
 BLOCK_BYTES = 16 << 20
@@ -133,7 +133,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10, sl
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         index = spark.sparkContext.broadcast(Windows([r.item_id for r in block], [r.text for r in block], size))
-        found = found.mapInArrow(_search(index, slack), f"row {kind}, text string, {HITS}")
+        found = found.mapInArrow(released(_search(index, slack)), f"row {kind}, text string, {HITS}")
         found = stored(found, "searched") if k < blocks - 1 else found
     return found.select("row.*", "text", "n_words", "hits", "items")
 
@@ -143,5 +143,5 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     documents, benchmark = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark"))
     found = contamination(documents.select("doc_id", "text"), benchmark).select(
         "doc_id", "n_words", F.size("hits").cast("bigint").alias("n_hit"), F.size("items").cast("bigint").alias("n_items"), "items")
-    return found.mapInArrow(_digest, "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items array<bigint>, items_sha256 string") \
+    return found.mapInArrow(released(_digest), "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items array<bigint>, items_sha256 string") \
         .select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", (F.col("n_hit") > 0).alias("contaminated"))

@@ -7,11 +7,13 @@ difference of two of them, so a whole batch is hashed in a few numpy passes.
 
 from __future__ import annotations
 
+import ctypes
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BASE = 0x9E3779B97F4A7C15
 BLOCK = 1 << 18
@@ -47,6 +49,34 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Bound what Spark hands to a task's Python function at once by bytes: texts may be long.
+
+    A session that sets its own limit keeps it.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, spark.conf.get(name, "8m"))
+
+
+def give_back() -> None:
+    """Return freed memory to the system.  Spark keeps a task's Python process for later tasks, with all it holds."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def released(run):
+    """The same function over batches, giving memory back at its end."""
+    def wrapped(batches):
+        try:
+            yield from run(batches)
+        finally:
+            give_back()
+
+    return wrapped
+
+
 def pieces(batches, column: int = 1, size: int = 1 << 20):
     """The same rows in batches of about ``size`` bytes of text, one row at least.
 

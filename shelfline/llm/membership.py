@@ -8,6 +8,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.hashing import released
+
 BITS = 27
 SLICES = 64
 
@@ -36,7 +38,7 @@ def membership(keys: DataFrame) -> Broadcast:
                 [np.packbits(x, bitorder="little").tobytes() for x in parts.values()], pa.binary())], ["part", "bits"])
 
     filled = keys.where(F.col(name).isNotNull()).select(part, name).repartition(SLICES, "part") \
-        .mapInArrow(fill, "part int, bits binary").collect()
+        .mapInArrow(released(fill), "part int, bits binary").collect()
     whole = np.zeros(((SLICES, (1 << BITS) // SLICES // 8)), np.uint8)
     for row in filled:
         whole[row.part] = np.frombuffer(row.bits, np.uint8)

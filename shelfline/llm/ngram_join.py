@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.hashing import SPACED, distinct, mix, pieces, shingles, signed, utf8, words
+from shelfline.llm.hashing import SPACED, distinct, mix, pieces, released, shingles, signed, small_batches, utf8, words
 from shelfline.llm.membership import membership, possible
 from shelfline.operators.graph import connected_components, stored
 
@@ -124,7 +124,7 @@ def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 ["doc_id", "id_key", "n_shingles", "digest", "keys", *batch.schema.names[2:]])
 
     kept = "".join(f", {c} bigint" for c in documents.columns[2:])
-    return documents.mapInArrow(sketch, f"doc_id bigint, id_key bigint, n_shingles bigint, digest bigint, keys array<bigint>{kept}")
+    return documents.mapInArrow(released(sketch), f"doc_id bigint, id_key bigint, n_shingles bigint, digest bigint, keys array<bigint>{kept}")
 
 
 def _regions(sketches: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def _regions(sketches: DataFrame) -> DataFrame:
             owners = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), keys.value_lengths().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([pa.array(flat[keep]), pa.array(owners[keep])], ["key", "digest"])
 
-    members = sketches.where(F.size("keys") > 0).select("digest", "keys").mapInArrow(narrow, "key bigint, digest bigint")
+    members = sketches.where(F.size("keys") > 0).select("digest", "keys").mapInArrow(released(narrow), "key bigint, digest bigint")
     return connected_components(members.join(shared, "key").select(F.col("first").alias("a"), F.col("digest").alias("b")))
 
 
@@ -294,10 +294,10 @@ def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -
                 [pa.array([_digest(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()),
                  pa.array(tiles, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["digest", "size", "tile", "ngrams"])
 
-    sets = stored(documents.mapInArrow(load, "digest bigint, size bigint, tile bigint, ngrams binary").join(regions, "digest"), "sets")
+    sets = stored(documents.mapInArrow(released(load), "digest bigint, size bigint, tile bigint, ngrams binary").join(regions, "digest"), "sets")
     order = ["region", "size", "tile", "digest"]
     leaves = stored(sets.repartitionByRange(*order).sortWithinPartitions(*order).select("region", "digest", "ngrams")
-                    .mapInArrow(_pack(percent), f"{LEAVES}, a array<bigint>, b array<bigint>"), "leaves")
+                    .mapInArrow(released(_pack(percent)), f"{LEAVES}, a array<bigint>, b array<bigint>"), "leaves")
     inside = leaves.select(F.explode(F.arrays_zip("a", "b")).alias("x")).select("x.a", "x.b")
     open_ = leaves.where("ngrams is not null")
     large = stored(open_.groupBy("region").agg(F.count("*").alias("n"), F.ceil(F.sum(F.octet_length("ngrams")) / (8 * BLOCK_NGRAMS)).cast("int").alias("blocks"))
@@ -307,12 +307,13 @@ def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                 "block", "digests", "sizes", "ngrams", "a", "b")
-    return inside.unionByName(pairs.repartition(*key).sortWithinPartitions(*key).mapInArrow(_across(percent), LINKS))
+    return inside.unionByName(pairs.repartition(*key).sortWithinPartitions(*key).mapInArrow(released(_across(percent)), LINKS))
 
 
 def _grouped(documents: DataFrame, size: int, percent: int, row: Column) -> DataFrame:
     """Every document's sketch with first, the smallest ``row`` of its component; null for most that link with nothing."""
     Agreement(percent)
+    small_batches(documents.sparkSession)
     sketches = stored(_sketches(documents, size, percent), "sketches")
     linked = connected_components(_links(documents, sketches, size, percent)).withColumnRenamed("node", "digest")
     smallest = sketches.where("digest is not null").groupBy("digest").agg(F.min(row).alias("first"), F.count("*").alias("copies"))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.hashing import mix, pieces, powers_for, signed, utf8
+from shelfline.llm.hashing import mix, pieces, powers_for, released, signed, utf8
 from shelfline.llm.membership import membership, possible
 from shelfline.operators.graph import stored
 
@@ -249,22 +249,22 @@ def _window_rows(length: int):
 
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     """(text_key, spans): what repeats in each different text, as [start, end) pairs of bytes that may overlap."""
-    counts = documents.mapInArrow(_count_rows(length), "whole boolean, key bigint, content bigint")
+    counts = documents.mapInArrow(released(_count_rows(length)), "whole boolean, key bigint, content bigint")
     shared = stored(counts.groupBy("whole", "key").agg(
         F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("same")).where("n > 1").drop("n"), "shared_anchors")
     copies = shared.where("whole").select(F.col("key").alias("text_key"))
     anchors = shared.where("not whole").select("key", "same")
-    found = stored(documents.mapInArrow(_shared_rows(length, membership(anchors.select("key")),
-                                                     membership(anchors.where("not same").select("key"))), RUNS)
+    found = stored(documents.mapInArrow(released(_shared_rows(length, membership(anchors.select("key")),
+                                                     membership(anchors.where("not same").select("key")))), RUNS)
                    .join(anchors, "key"), "shared_runs")
     different = stored(found.where("not same").groupBy("key", "content").agg(
         F.count("*").alias("n"), F.first("lead").alias("lead"), F.max("bytes").alias("bytes")), "different_runs")
     many = stored(different.groupBy("key").agg(F.count("*").alias("runs")).where(F.col("runs") > ARRAY_RUNS), "frequent_anchors")
     narrow = ["key", "content", "lead", "bytes"]
     few = different.join(many, "key", "left_anti").select(narrow).repartition("key").sortWithinPartitions("key") \
-        .mapInArrow(_sort_runs(length), COVERED)
+        .mapInArrow(released(_sort_runs(length)), COVERED)
     windows = different.join(many, "key", "left_semi").select(narrow) \
-        .mapInArrow(_window_rows(length), "window bigint, key bigint, content bigint, at int")
+        .mapInArrow(released(_window_rows(length)), "window bigint, key bigint, content bigint, at int")
     again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     counted = windows.join(again, "window").groupBy("key", "content").agg(F.min("at").alias("low"), F.max("at").alias("high"))
     twice = different.where("n > 1").select("key", "content", F.lit(0).alias("low"), F.lit(None).cast("int").alias("high"))
@@ -327,9 +327,9 @@ def remove_repeats(documents: DataFrame, length: int = 200, texts: bool = False)
 
     row = documents.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), "text")
     kind = row.schema["row"].dataType.simpleString()
-    measured = row.mapInArrow(measure, f"row {kind}, {facts}")
+    measured = row.mapInArrow(released(measure), f"row {kind}, {facts}")
     result = measured.join(spans, "text_key", "left").select("row", "text_key", "n_bytes", "sha256", "body", "spans") \
-        .mapInArrow(cut, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
+        .mapInArrow(released(cut), f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
     return result.select("row.*", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
 
 
