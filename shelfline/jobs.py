@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import catalog as cat_ops
-from shelfline.operators import (history, listings, merge, price_history, search, similar_names, staging, stats, taxonomy,
-                                 trending)
+from shelfline.operators import (attr_bags, history, listings, merge, price_history, search, similar_names, staging,
+                                 stats, taxonomy, trending, upkeep)
 from shelfline.operators.variant import field
 from shelfline.plans import initial_load as initial_plan
 from shelfline.plans import refresh as refresh_plan
@@ -344,6 +344,36 @@ def outdated_category_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     return taxonomy.outdated_category_paths(tables.tree_replies(spark, base_dir), tables.product_catalog(spark, base_dir))
 
 
+def retire_delisted(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _versioned(spark, upkeep.retire_delisted(tables.product_catalog(spark, base_dir), tables.item_pages(spark, base_dir)), "catalog")
+
+
+def repair_category_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    taxonomy_rows = taxonomy.load_taxonomy(tables.tree_replies(spark, base_dir))
+    repaired = upkeep.repair_category_paths(tables.product_catalog(spark, base_dir), taxonomy_rows, tables.item_pages(spark, base_dir))
+    return _versioned(spark, repaired, "catalog")
+
+
+def restore_attr_bags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _versioned(spark, attr_bags.restore_attr_bags(tables.product_catalog(spark, base_dir)), "catalog")
+
+
+def catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the first refresh changed, written as a table of its own."""
+    changes = upkeep.catalog_changes(tables.product_catalog(spark, base_dir), refresh_catalog(spark, base_dir))
+    return spark.read.parquet(sinks.replace_table(changes, scratch_location(spark, "catalog_changes")))
+
+
+def variant_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    return upkeep.variant_families(listings.item_rows(tables.item_pages(spark, base_dir)))
+
+
+def pull_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    taxonomy_rows = taxonomy.load_taxonomy(tables.tree_replies(spark, base_dir))
+    start = search.resume_start(taxonomy_rows, tables.product_catalog(spark, base_dir), tables.search_replies(spark, base_dir))
+    return upkeep.pull_schedule(taxonomy_rows, start, tables.item_pages(spark, base_dir))
+
+
 # --- trending -----------------------------------------------------------------
 
 def trending_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
