@@ -2,9 +2,8 @@
 
 Sightings are item rows with an item id, ordered per item by the page's
 fetched_at, then arrival (run_id, category_id, page_no, position).  No
-report gathers one item's sightings in one task: each sighting gets a
-per-item sequence number from a bucketed running count, and the previous
-sighting is found with an equi-join on (item, sequence - 1).
+report gathers one item's sightings in one task: windows run over an item's
+sightings of one hour, and carry the last state of earlier hours along.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.scalars import in_stock_flag, trimmed
-from shelfline.operators.ordered import sequence_within, sum_before, with_previous
+from shelfline.operators.ordered import with_previous
 
 SIGHTING_ORDER = ["fetched_at", "run_id", "category_id", "page_no", "position"]
 
@@ -22,15 +21,14 @@ def sightings(items: DataFrame) -> DataFrame:
     return items.where(F.col("item_id").isNotNull())
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Per-item sequence number ``seq`` in sighting order, bucketed by fetch hour."""
-    return sequence_within(rows, ["item_id"], SIGHTING_ORDER, "seq", F.date_trunc("hour", "fetched_at"))
+def _followed(rows: DataFrame, value: str) -> DataFrame:
+    """Sightings with their number and the ``previous`` value of their item."""
+    return with_previous(rows, ["item_id"], SIGHTING_ORDER, value, F.date_trunc("hour", "fetched_at"))
 
 
 def price_changes(items: DataFrame) -> DataFrame:
-    priced = _numbered(sightings(items).where(F.col("sale_price").isNotNull()))
-    j = with_previous(priced, ["item_id"], "seq", ["sale_price"]).withColumnRenamed("prev_sale_price", "old_price")
-    changed = j.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("sale_price")))
+    priced = _followed(sightings(items).where(F.col("sale_price").isNotNull()), "sale_price").withColumn("old_price", F.col("previous.sale_price"))
+    changed = priced.where(F.col("old_price") != F.col("sale_price"))
     pct = F.when(F.col("old_price") != 0,
                  (F.col("sale_price").cast("double") - F.col("old_price").cast("double"))
                  / F.col("old_price").cast("double") * 100)
@@ -39,31 +37,26 @@ def price_changes(items: DataFrame) -> DataFrame:
 
 
 def stock_transitions(items: DataFrame) -> DataFrame:
-    s = _numbered(sightings(items).withColumn("flag", in_stock_flag("stock")))
-    j = with_previous(s, ["item_id"], "seq", ["flag"])
-    return j.where(F.col("prev_flag").isNotNull() & (F.col("prev_flag") != F.col("flag"))).select(
-        "item_id", "fetched_at", "run_id", "category_id", F.col("prev_flag").cast("int").alias("from_flag"),
-        F.col("flag").cast("int").alias("to_flag"))
+    flagged = _followed(sightings(items).withColumn("flag", in_stock_flag("stock")), "flag")
+    return flagged.where(F.col("previous.flag") != F.col("flag")).select(
+        "item_id", "fetched_at", "run_id", "category_id", F.col("previous.flag").alias("from_flag"), F.col("flag").alias("to_flag"))
 
 
 def item_history(items: DataFrame) -> DataFrame:
-    """One row per item and maximal stretch of sightings with equal (name, price, flag, upc)."""
-    s = _numbered(sightings(items).withColumn("in_store", in_stock_flag("stock"))
-                  .withColumn("state", F.struct("name", "sale_price", "in_store", "upc")))
-    j = with_previous(s, ["item_id"], "seq", ["state"])
-    starts = j.withColumn("new_run", F.when(F.col("seq") == 1, F.lit(1)).otherwise(
-        (~F.col("prev_state").eqNullSafe(F.col("state"))).cast("int")))
-    # run number: stretches started so far, the current one included
-    runs = sum_before(starts, ["item_id"], SIGHTING_ORDER, "new_run", "run_no", F.date_trunc("hour", "fetched_at")) \
-        .withColumn("run_no", F.col("run_no") + F.col("new_run"))
-    per_run = runs.groupBy("item_id", "run_no").agg(
-        F.min_by(F.struct("fetched_at", "state"), F.col("seq")).alias("f"),
-        F.count(F.lit(1)).alias("sightings"))
-    nxt = per_run.select("item_id", (F.col("run_no") - 1).alias("run_no"), F.col("f.fetched_at").alias("valid_to"))
-    return per_run.join(nxt, ["item_id", "run_no"], "left").select(
-        "item_id", F.col("f.fetched_at").alias("valid_from"), "valid_to",
-        F.col("f.state.name").alias("name"), F.col("f.state.sale_price").alias("sale_price"),
-        F.col("f.state.in_store").cast("int").alias("in_store"), F.col("f.state.upc").alias("upc"), "sightings")
+    """One row per item and maximal stretch of sightings with equal (name, price, flag, upc).
+
+    Only the first sighting of each stretch is followed further: a stretch ends where the next one starts.
+    """
+    states = sightings(items).withColumn("in_store", in_stock_flag("stock")).withColumn("state", F.struct("name", "sale_price", "in_store", "upc"))
+    followed = _followed(states.select("item_id", *SIGHTING_ORDER, "state"), "state")
+    starts = followed.where(F.col("previous").isNull() | ~F.col("previous.state").eqNullSafe(F.col("state"))) \
+        .select("item_id", *SIGHTING_ORDER, "state", F.col("seq").alias("first_seq"))
+    numbered = _followed(starts, "first_seq").select("item_id", "fetched_at", "state", "first_seq", "seq").checkpoint(eager=True)
+    following = numbered.select("item_id", (F.col("seq") - 1).alias("seq"), F.col("fetched_at").alias("valid_to"), F.col("first_seq").alias("next_seq"))
+    total = sightings(items).groupBy("item_id").agg((F.count(F.lit(1)) + 1).alias("end_seq"))
+    return numbered.join(following, ["item_id", "seq"], "left").join(total, "item_id").select(
+        "item_id", F.col("fetched_at").alias("valid_from"), "valid_to", "state.name", "state.sale_price", "state.in_store", "state.upc",
+        (F.coalesce("next_seq", "end_seq") - F.col("first_seq")).alias("sightings"))
 
 
 def first_seen_items(items: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.scalars import IN_STOCK_WORDS, in_stock_flag
 from shelfline.operators.listings import PAGE_KEY
-from shelfline.operators.ordered import sequence_within
+from shelfline.operators.ordered import with_previous
 from shelfline.operators.variant import field, is_object, json_value
 from shelfline.session import checkpoint_dir
 from shelfline.sources.tables import ITEM_PAGES, column_names
@@ -121,20 +121,16 @@ def sighting_rows(pages: DataFrame) -> DataFrame:
 def flag_changes(sightings: DataFrame, last: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Alerts among ``sightings``, and every seen item's last flag; ``last`` (item_id, flag) is what was known before.
 
-    An item's sightings are numbered in landing order by the hour they landed in, so that even one item with a large
-    share of all sightings is spread over tasks; each row then meets the row with the next number by an equi-join.
+    Each sighting is compared with the item's previous one in landing order, and its first with ``last``.
     """
-    hour = F.date_trunc("hour", F.col("landed_at"))
-    numbered = sequence_within(sightings, ["item_id"], LANDING, "seq", hour).select("item_id", "seq", *[c for c in sightings.columns if c != "item_id"]) \
-        .checkpoint(eager=True)
-    before = numbered.select("item_id", (F.col("seq") + 1).alias("seq"), F.col("flag").alias("from_flag"))
-    if last is not None:
-        before = before.unionByName(last.select("item_id", F.lit(1).cast("bigint").alias("seq"), F.col("flag").alias("from_flag")))
-    alerts = numbered.join(before, ["item_id", "seq"]).where("flag <> from_flag").withColumn("to_flag", F.col("flag"))
-    newest = numbered.groupBy("item_id").agg(F.max_by("flag", "seq").alias("flag"))
+    followed = with_previous(sightings, ["item_id"], LANDING, "flag", F.date_trunc("hour", F.col("landed_at"))).checkpoint(eager=True)
+    newest = followed.groupBy("item_id").agg(F.max_by("flag", "seq").alias("flag"))
+    changed = followed.where("previous.flag <> flag").withColumn("from_flag", F.col("previous.flag"))
     if last is not None:
+        first = followed.where("seq = 1").join(last.withColumnRenamed("flag", "from_flag"), "item_id").where("from_flag <> flag")
+        changed = changed.unionByName(first)
         newest = newest.unionByName(last.join(newest, "item_id", "left_anti"))
-    return alerts.select(*column_names(ALERT_SCHEMA)), newest
+    return changed.withColumn("to_flag", F.col("flag")).select(*column_names(ALERT_SCHEMA)), newest
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
