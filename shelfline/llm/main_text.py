@@ -7,7 +7,7 @@ does, all of the body counts, so that a teaser in an article element never
 stands for the page.  Left out are parts that an element or its class, id or
 role marks as navigation, header, footer, sidebar, notice, advert, form or
 comments; a class, id or role on the article, or on what contains it, never
-removes it.
+removes it, and a header or footer element inside an article is part of it.
 """
 
 from __future__ import annotations
@@ -20,14 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.llm.hashing import pieces
 
-TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)""", re.S)
+TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)|<[!?/][^>]*(?:>|\Z)""", re.S)
+#: The rest of a tag.  A quote opens a value only after an equals sign, and only if it is closed somewhere.
+ATTRIBUTES = re.compile(r"""([^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+)>""")
 MARK = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORD = re.compile(r"[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small
-span strike strong sub sup time tt u var wbr img""".split())
+span strike strong sub sup time tt u var wbr img math mi mn mo ms mtext mrow mfrac msqrt mroot msub msup msubsup munder mover munderover
+mstyle semantics""".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-AROUND = frozenset("""nav header footer aside head script style textarea title xmp iframe noembed noframes noscript template svg math
+AROUND = frozenset("""nav header footer aside head script style textarea title xmp iframe noembed noframes noscript template svg
 button select menu dialog object audio video canvas""".split())
 #: The open elements that a start tag ends, where their own end tags may be left out; other blocks end a paragraph.
 ENDS = {"li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "td": ("p", "td", "th"), "th": ("p", "td", "th"),
@@ -56,15 +59,28 @@ def main_text(html: str) -> str:
             if not link:
                 sizes[open_[-1][2]] += len(text.strip())
 
-    at = 0
+    at, last, quotes = 0, html.rfind(">"), True
     while tag := TAG.search(html, at):
+        if tag[2] and tag.end() > last:
+            # no tag ends any more: what is left is text, up to an open comment
+            rest = re.search(r"<[!?/]", html[tag.start():])
+            add(html[at:tag.start() + rest.start()] if rest else html[at:])
+            at = len(html)
+            break
         add(html[at:tag.start()])
         at = tag.end()
         if not tag[2]:
             continue
         name = tag[2].lower()
+        end = ATTRIBUTES.match(html, at) if quotes else None
+        if end is None:
+            # some value's quote closes beyond the last tag; from here on quotes mean nothing, so no text is read twice
+            quotes, attributes = False, html[at:html.index(">", at)]
+            at += len(attributes) + 1
+        else:
+            attributes, at = end[1], end.end()
         if name == "a":
-            link = not tag[1] and "href" in tag[3].lower()
+            link = not tag[1] and "href" in attributes.lower()
         if name not in INLINE:
             parts.append((0, " "))
         if name in VOID:
@@ -82,7 +98,7 @@ def main_text(html: str) -> str:
         if name not in INLINE and name not in AROUND:
             while open_[-1][0] in ENDS.get(name, ("p",)):
                 open_.pop()
-        names, marked = marks_of(tag[3]) if tag[3] else (set(), frozenset())
+        names, marked = marks_of(attributes) if attributes else (set(), frozenset())
         if name == "form":
             marked |= {name}
         elif name in ("html", "body", "main"):
@@ -93,7 +109,8 @@ def main_text(html: str) -> str:
         region = regions[parent]
         if region == "body" and (name in ("article", "main") or names == {"main"}):
             region = "article" if name == "article" else "main"
-        open_.append((name, around or name in AROUND, len(parents)))
+        own = name in AROUND and not (name in ("header", "footer") and region == "article")
+        open_.append((name, around or own, len(parents)))
         for column, value in ((parents, parent), (kinds, name), (marks, marked), (regions, region), (sizes, 0)):
             column.append(value)
     add(html[at:])

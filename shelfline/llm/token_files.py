@@ -69,7 +69,8 @@ class WordEncoder:
         for word in words:
             word = word.lower() if word.isascii() else word
             stem = word.rstrip(PUNCTUATION)
-            if not stem or not stem[-1].isalnum():
+            # in lower case a letter may end in a mark, which belongs to the punctuation after it
+            if not stem or not stem.lower()[-1].isalnum():
                 stem = word
             split += self.parts[stem], self.parts[word[len(stem):]]
         self.split = np.concatenate([self.split, np.array(split, np.int64).reshape(-1, 2)])

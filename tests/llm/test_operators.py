@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from hashlib import sha256
 
 import numpy as np
@@ -236,6 +237,35 @@ def test_teasers_never_stand_for_the_page(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<article><p data-x=it's>one</p><p>don't two</p><p>three</p></article>", "one don't two three"),
+    ("<article><header><h1>Title</h1></header><p>text</p><footer>written by me</footer></article><footer>site</footer>", "Title text written by me"),
+    ("<header>site</header><p>so <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds</p>", "so x=1 holds"),
+    ('<p title="a > b">one</p><p title="open>two</p>', "one two"), ("<p>one <b", "one <b"), ("<p>one <b <!-- two", "one <b"),
+    ('<a href = "x">one</a><p class = plain>two</p>', "one two")])
+def test_quotes_titles_and_formulas(html, text):
+    assert main_text.main_text(html) == text
+
+
+@pytest.mark.parametrize("unit", ["i <n ", '<n a="', "<n a='>\"", "<", "<!", "<p a=b ", "</p", "<p>x", "&amp", '="', "<script>"])
+def test_pages_are_read_in_linear_time(unit):
+    start = time.process_time()
+    for end in ("", ">", '">'):
+        main_text.main_text(unit * (400_000 // len(unit)) + end)
+    assert time.process_time() - start < 15
+
+
+def test_words_equal_the_tokenizer_library():
+    from tokenizers import Tokenizer
+
+    definition = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(definition), token_files.WordEncoder(open(definition).read())
+    letters = ["TEKNOLOJİ", "İ", "i̇", "ß", "é", "K", "ﬁ", "ab", "Z", "9", ",", "...", "'", "-", " ", "  ", "\n", "世", "🎉", "\u0301", "ǅ", "Σ", "x"]
+    texts = ["TEKNOLOJİ, tamam", "İ."] + ["".join(DRAW.choices(letters, k=DRAW.randint(1, 9))) for _ in range(4000)]
+    for text, ids in zip(texts, own.encode(texts, 1)):
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 1], text
+
+
 def test_vector_links_equal_all_pairs(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(300, 16))
