@@ -121,13 +121,13 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10, sl
     of ASCII letters (compared in lower case), digits and characters beyond ASCII.  A window is ``size``
     consecutive words of an item, or all of a shorter one.  Adds n_words, hits (the numbers of the words inside
     any occurrence of a window) and items (the item_ids with such windows).  Null texts have no words;
-    items without an id are left out; repeated rows are kept.
+    items without an id are left out; repeated rows are kept.  Columns that have one of these names already are replaced.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("item_id is not null and text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
-    others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_words", "hits", "items")]
     found = documents.select(F.struct(*others).alias("row"), "text")
     kind = found.schema["row"].dataType.simpleString()
     for k in range(blocks):

@@ -286,11 +286,11 @@ def remove_repeats(documents: DataFrame, length: int = 200, texts: bool = False)
     occurrences go, in the same text or another; they never span two texts and may overlap.  Adds n_bytes,
     n_removed, n_spans (maximal removed runs), kept_sha256 and kept (binary: the remaining bytes; with ``texts``
     for every row, else at least where something was removed).  A null text counts as empty; repeated rows repeat
-    each other.
+    each other.  Columns that have one of these names already are replaced.
     """
     spans = repeated_spans(documents.select(F.lit(None).cast("bigint").alias("none"), "text"), length)
     wanted = membership(spans.select("text_key"))
-    others = [c for c in documents.columns if c != "text"]
+    others = [c for c in documents.columns if c not in ("text", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")]
     facts = "text_key bigint, n_bytes bigint, sha256 string, body binary"
 
     def measure(batches):

@@ -40,7 +40,7 @@ def rows():
 @pytest.fixture(scope="module")
 def documents(spark, rows):
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
-    return table.select("*", F.lit("x").alias("row"), F.lit(1).alias("digest"), F.lit(2).alias("n_bytes_"), F.lit(None).cast("string").alias("lang")).repartition(3)
+    return table.select("*", F.lit("x").alias("row"), F.lit(1).alias("digest"), F.lit(2).alias("n_bytes"), F.lit("y").alias("items"), F.lit(None).cast("string").alias("lang")).repartition(3)
 
 
 def words_of(text, pattern):
