@@ -79,7 +79,10 @@ def read_records(file):
 
 def dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary from a sample of SAMPLE pages, cut to CHUNK characters each; where they are too few, a record's fixed text."""
-    rows = pages.where("length(html) > 0").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE).select(F.substring("html", 1, CHUNK).alias("h")).collect()
+    filled = pages.where("length(html) > 0")
+    # ids first: sorting whole pages would send every partition's best SAMPLE of them to the driver
+    chosen = [r.page_id for r in filled.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE).collect()]
+    rows = filled.where(F.col("page_id").isin(chosen)).select(F.substring("html", 1, CHUNK).alias("h")).limit(SAMPLE).collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [record(0, "", r.h.encode(), "", None, "") for r in rows]).as_bytes()
     except zstandard.ZstdError:
