@@ -39,6 +39,9 @@ DIMENSIONS = 64
 LEAF_ROWS = 512
 LEAF_NGRAMS = 1 << 19
 BLOCK_NGRAMS = 1 << 21
+HELD_KEYS = 1 << 20
+KEY_BYTES = 6
+LINKS = "a bigint, b bigint"
 
 
 class Agreement:
@@ -98,12 +101,6 @@ def _id_keys(ids: pa.Array) -> np.ndarray:
     return mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
 
 
-def _lists(rows: list[np.ndarray]) -> pa.Array:
-    """A column of bigint lists."""
-    flat = signed(np.concatenate([np.zeros(0, np.uint64), *rows]))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(flat))
-
-
 def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: its key as a row, its set's size and digest, and the agreement keys.
 
@@ -120,30 +117,97 @@ def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 seen.add(digests[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(signed(_id_keys(batch.column(0)))), pa.array(sizes, pa.int64()),
-                 pa.array(digests, pa.int64()), _lists(keys), *batch.columns[2:]],
+                 pa.array(digests, pa.int64()), pa.array([k.tobytes() for k in keys], pa.binary()), *batch.columns[2:]],
                 ["doc_id", "id_key", "n_shingles", "digest", "keys", *batch.schema.names[2:]])
 
     kept = "".join(f", {c} bigint" for c in documents.columns[2:])
-    return documents.mapInArrow(released(sketch), f"doc_id bigint, id_key bigint, n_shingles bigint, digest bigint, keys array<bigint>{kept}")
+    return documents.mapInArrow(released(sketch), f"doc_id bigint, id_key bigint, n_shingles bigint, digest bigint, keys binary{kept}")
 
 
-def _regions(sketches: DataFrame) -> DataFrame:
-    """(node, component) of the sets that share an agreement key with another set."""
-    shared = stored(sketches.select(F.explode("keys").alias("key"), "digest").groupBy("key")
-                    .agg(F.min("digest").alias("first"), F.max("digest").alias("last")).where("first < last")
-                    .select("key", "first"), "shared_keys")
-    wanted = membership(shared.select("key"))
+def _meet(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, one owner of each, and the distinct pairs that link it with the key's other owners."""
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    new = np.diff(keys, prepend=~keys[:1]) != 0
+    starts, again = np.flatnonzero(new), np.flatnonzero(~new)
+    pairs = np.stack([owners[starts[np.searchsorted(starts, again, "right") - 1]], owners[again]], 1)
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    fresh = np.ones(len(pairs), bool)
+    fresh[1:] = (pairs[1:] != pairs[:-1]).any(1)
+    return keys[starts], owners[starts], pairs[fresh]
 
-    def narrow(batches):
+
+def _deal(parts: int):
+    """Rows (digest, keys) to rows (part, keys, owners, pairs): all keys of one range of values have the same part.
+
+    A key leaves each block of HELD_KEYS once, however many sets own it, so a common key makes no part large.
+    """
+    def block(keys, owners):
+        keys, owners, pairs = _meet(np.concatenate(keys), np.concatenate(owners))
+        cuts = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
+        cuts = np.concatenate([[0], cuts, [len(keys)]])
+        low = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+        rows = [(p, low[a:b].tobytes(), owners[a:b].tobytes(), b"") for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        if len(pairs):
+            rows.append((int(owners[0] % parts), b"", b"", pairs.tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
+                                          ["part", "keys", "owners", "pairs"])
+
+    def deal(batches):
+        keys, owners, held = [], [], 0
         for batch in batches:
-            keys = batch.column(1)
-            flat = keys.flatten().to_numpy(zero_copy_only=False)
-            keep = possible(wanted, flat.view(np.uint64))
-            owners = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), keys.value_lengths().to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([pa.array(flat[keep]), pa.array(owners[keep])], ["key", "digest"])
+            for digest, own in zip(batch.column(0).to_pylist(), batch.column(1)):
+                keys.append(np.frombuffer(own.as_py(), np.uint64))
+                owners.append(np.full(len(keys[-1]), digest, np.int64))
+                held += len(keys[-1])
+                if held >= HELD_KEYS:
+                    yield block(keys, owners)
+                    keys, owners, held = [], [], 0
+        if held:
+            yield block(keys, owners)
+
+    return deal
+
+
+def _matched(batches):
+    """Rows (part, keys, owners, pairs) in order of parts to the pairs of sets that share a key; one part is held at a time."""
+    def solve(keys, owners):
+        low = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, KEY_BYTES)
+        whole = np.zeros((len(low), 8), np.uint8)
+        whole[:, :KEY_BYTES] = low
+        return links(_meet(whole.view("<u8").ravel(), np.frombuffer(b"".join(owners), np.int64))[2])
+
+    def links(pairs):
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, k]) for k in (0, 1)], ["a", "b"])
+
+    part, keys, owners = None, [], []
+    for batch in batches:
+        for k in range(batch.num_rows):
+            own, key, owner, pairs = (column[k].as_py() for column in batch.columns)
+            if own != part and keys:
+                yield solve(keys, owners)
+                keys, owners = [], []
+            part = own
+            if pairs:
+                yield links(np.frombuffer(pairs, np.int64).reshape(-1, 2))
+            else:
+                keys.append(key)
+                owners.append(owner)
+    if keys:
+        yield solve(keys, owners)
+
+
+def _regions(sketches: DataFrame) -> DataFrame:
+    """(node, component) of the sets that share an agreement key with another set.
 
-    members = sketches.where(F.size("keys") > 0).select("digest", "keys").mapInArrow(released(narrow), "key bigint, digest bigint")
-    return connected_components(members.join(shared, "key").select(F.col("first").alias("a"), F.col("digest").alias("b")))
+    Keys travel as blocks of bytes, dealt into as many ranges as keep each small.  Only their lower
+    KEY_BYTES bytes are compared: two keys taken for one make a region larger, and no link is lost.
+    """
+    keyed = sketches.where("octet_length(keys) > 0").select("digest", "keys")
+    parts = 1 + (keyed.agg(F.sum(F.octet_length("keys").cast("bigint"))).first()[0] or 0) // (8 * HELD_KEYS)
+    dealt = keyed.mapInArrow(released(_deal(parts)), "part int, keys binary, owners binary, pairs binary")
+    return connected_components(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(released(_matched), LINKS))
 
 
 class _Leaf:
@@ -218,7 +282,6 @@ def _blocks(batches):
         yield region, digests, sets
 
 
-LINKS = "a bigint, b bigint"
 LEAVES = "region bigint, leaf string, digests array<bigint>, sizes array<int>, ngrams binary"
 
 
@@ -281,7 +344,7 @@ def _across(percent: int):
 def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b): links between different sets, enough of them to connect all that are linked."""
     regions = stored(_regions(sketches).select(F.col("node").alias("digest"), F.col("component").alias("region")), "regions")
-    first = sketches.where(F.size("keys") > 0).groupBy("digest").agg(F.min("id_key").alias("id_key"))
+    first = sketches.where("octet_length(keys) > 0").groupBy("digest").agg(F.min("id_key").alias("id_key"))
     wanted = membership(first.join(regions, "digest", "left_semi").select("id_key"))
 
     def load(batches):
