@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.hashing import SPACED, distinct, mix, pieces, released, shingles, signed, small_batches, utf8, words
+from shelfline.llm.hashing import SPACED, distinct, mix, pieces, released, shingles, small_batches, utf8, words
 from shelfline.llm.membership import membership, possible
 from shelfline.operators.graph import connected_components, stored
 
@@ -97,31 +97,34 @@ def _digest(ngrams: np.ndarray) -> int:
     return int.from_bytes(blake2b(ngrams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _id_keys(ids: pa.Array) -> np.ndarray:
-    return mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
+def _tile(ngrams: np.ndarray) -> int:
+    """The set's counts in four coarse groups as one number, so that sets with similar counts sort together."""
+    cuts = np.searchsorted(ngrams, np.arange(1, 4, dtype=np.uint64) << np.uint64(62))
+    return sum(int(c) << 16 * k for k, c in enumerate(np.minimum(np.diff(cuts, prepend=0), 32767)))
 
 
 def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: its key as a row, its set's size and digest, and the agreement keys.
+    """Per document: its set's size, digest and tile, and the agreement keys.
 
-    Of equal sets in one batch only the first carries keys.  A column text_key comes along.
+    Of equal sets in one batch only the first carries keys.  Further bigint columns come along.
     """
     def sketch(batches):
         agreement = Agreement(percent)
         for batch in pieces(batches):
-            sizes, digests, keys, seen = [], [], [], set()
+            sizes, digests, tiles, keys, seen = [], [], [], [], set()
             for ngrams in ngram_sets(batch.column(1), size):
                 sizes.append(len(ngrams))
                 digests.append(_digest(ngrams) if len(ngrams) else None)
+                tiles.append(_tile(ngrams))
                 keys.append(agreement.keys(ngrams) if len(ngrams) and digests[-1] not in seen else ngrams[:0])
                 seen.add(digests[-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(signed(_id_keys(batch.column(0)))), pa.array(sizes, pa.int64()),
-                 pa.array(digests, pa.int64()), pa.array([k.tobytes() for k in keys], pa.binary()), *batch.columns[2:]],
-                ["doc_id", "id_key", "n_shingles", "digest", "keys", *batch.schema.names[2:]])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(tiles, pa.int64()),
+                 pa.array([k.tobytes() for k in keys], pa.binary()), *batch.columns[2:]],
+                ["doc_id", "n_shingles", "digest", "tile", "keys", *batch.schema.names[2:]])
 
     kept = "".join(f", {c} bigint" for c in documents.columns[2:])
-    return documents.mapInArrow(released(sketch), f"doc_id bigint, id_key bigint, n_shingles bigint, digest bigint, keys binary{kept}")
+    return documents.mapInArrow(released(sketch), f"doc_id bigint, n_shingles bigint, digest bigint, tile bigint, keys binary{kept}")
 
 
 def _meet(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -264,11 +267,12 @@ class _Leaf:
         return (100 + self.percent) * most >= self.percent * (sizes + self.sizes[i])
 
 
-def _blocks(batches):
-    """Rows (region, digest, ngrams) in order of regions, as leaves; equal sets count once."""
+def _blocks(batches, size: int):
+    """Rows (region, text) in order of regions, as leaves; equal sets count once."""
     region, digests, sets, held = None, [], [], 0
-    for batch in batches:
-        for r, digest, ngrams in zip(*(batch.column(k).to_pylist() for k in range(3))):
+    for batch in pieces(batches):
+        for r, ngrams in zip(batch.column(0).to_pylist(), ngram_sets(batch.column(1), size)):
+            digest = _digest(ngrams)
             if digests and (r != region or len(sets) >= LEAF_ROWS or held >= LEAF_NGRAMS):
                 yield region, digests, sets
                 digests, sets, held = [], [], 0
@@ -276,7 +280,7 @@ def _blocks(batches):
                 continue
             region = r
             digests.append(digest)
-            sets.append(np.frombuffer(ngrams, np.uint64))
+            sets.append(ngrams)
             held += len(sets[-1])
     if digests:
         yield region, digests, sets
@@ -285,7 +289,7 @@ def _blocks(batches):
 LEAVES = "region bigint, leaf string, digests array<bigint>, sizes array<int>, ngrams binary"
 
 
-def _pack(percent: int):
+def _pack(size: int, percent: int):
     """The links inside each leaf, and the leaves themselves where their region may reach beyond."""
     def pack(batches):
         waiting, first, name = None, True, os.urandom(12).hex()
@@ -299,7 +303,7 @@ def _pack(percent: int):
                 "ngrams": np.concatenate(leaf[2]).tobytes() if kept else None}], schema=SCHEMA)
 
         number = 0
-        for region, digests, sets in _blocks(batches):
+        for region, digests, sets in _blocks(batches, size):
             found = _Leaf(digests, sets, percent).links() if len(sets) > 1 else []
             if waiting:
                 yield row(number, waiting, not first and waiting[0] != region and not waiting[4])
@@ -344,23 +348,20 @@ def _across(percent: int):
 def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b): links between different sets, enough of them to connect all that are linked."""
     regions = stored(_regions(sketches).select(F.col("node").alias("digest"), F.col("component").alias("region")), "regions")
-    first = sketches.where("octet_length(keys) > 0").groupBy("digest").agg(F.min("id_key").alias("id_key"))
-    wanted = membership(first.join(regions, "digest", "left_semi").select("id_key"))
-
-    def load(batches):
-        kept = (batch.filter(pa.array(possible(wanted, _id_keys(batch.column(0))))) for batch in batches)
-        for batch in pieces(kept):
-            sets = [s for s in ngram_sets(batch.column(1), size) if len(s)]
-            tiles = [sum(int(c) << 16 * k for k, c in enumerate(np.minimum(np.diff(np.searchsorted(
-                s, np.arange(1, 4, dtype=np.uint64) << np.uint64(62)), prepend=0), 32767))) for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_digest(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()),
-                 pa.array(tiles, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["digest", "size", "tile", "ngrams"])
+    first = sketches.where("octet_length(keys) > 0").groupBy("digest").agg(F.min(F.struct("row_key", "n_shingles", "tile")).alias("first"))
+    members = stored(first.join(regions, "digest").select("region", "first.*", "digest"), "members")
+    wanted = membership(members.select("row_key"))
 
-    sets = stored(documents.mapInArrow(released(load), "digest bigint, size bigint, tile bigint, ngrams binary").join(regions, "digest"), "sets")
-    order = ["region", "size", "tile", "digest"]
-    leaves = stored(sets.repartitionByRange(*order).sortWithinPartitions(*order).select("region", "digest", "ngrams")
-                    .mapInArrow(released(_pack(percent)), f"{LEAVES}, a array<bigint>, b array<bigint>"), "leaves")
+    def needed(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(possible(wanted, batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))))
+
+    # Texts are shuffled, not their n-grams: they compress to a fraction of the size.
+    texts = documents.select("row_key", "text").mapInArrow(released(needed), "row_key bigint, text string")
+    sets = stored(texts.join(members, "row_key").drop("row_key"), "sets")
+    order = ["region", "n_shingles", "tile", "digest"]
+    leaves = stored(sets.repartitionByRange(*order).sortWithinPartitions(*order).select("region", "text")
+                    .mapInArrow(released(_pack(size, percent)), f"{LEAVES}, a array<bigint>, b array<bigint>"), "leaves")
     inside = leaves.select(F.explode(F.arrays_zip("a", "b")).alias("x")).select("x.a", "x.b")
     open_ = leaves.where("ngrams is not null")
     large = stored(open_.groupBy("region").agg(F.count("*").alias("n"), F.ceil(F.sum(F.octet_length("ngrams")) / (8 * BLOCK_NGRAMS)).cast("int").alias("blocks"))
@@ -377,6 +378,7 @@ def _grouped(documents: DataFrame, size: int, percent: int, row: Column) -> Data
     """Every document's sketch with first, the smallest ``row`` of its component; null for most that link with nothing."""
     Agreement(percent)
     small_batches(documents.sparkSession)
+    documents = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
     sketches = stored(_sketches(documents, size, percent), "sketches")
     linked = connected_components(_links(documents, sketches, size, percent)).withColumnRenamed("node", "digest")
     smallest = sketches.where("digest is not null").groupBy("digest").agg(F.min(row).alias("first"), F.count("*").alias("copies"))
@@ -384,7 +386,7 @@ def _grouped(documents: DataFrame, size: int, percent: int, row: Column) -> Data
     groups = named.where("component is not null").groupBy("component").agg(F.min("first").alias("smallest"))
     names = stored(named.join(groups, "component", "left").where("copies > 1 or component is not null")
                    .select("digest", F.coalesce("smallest", "first").alias("first")), "names")
-    return sketches.drop("id_key", "keys").join(names, "digest", "left")
+    return sketches.drop("row_key", "tile", "keys").join(names, "digest", "left")
 
 
 def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
