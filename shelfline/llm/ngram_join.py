@@ -7,22 +7,23 @@ percentage.  The join is exact and works in these steps:
 1. Equal sets are one node, whatever the number of copies.
 2. Two similar sets differ in a bounded number of n-grams.  Cut by hash into
    more groups than that, they agree on a whole group, so an equi-join on the
-   groups' hashes finds all pairs that can link.  Nodes that this connects
-   form a region; most documents are in none and go no further.
-3. In each region an R-tree is packed from count vectors: n-grams are hashed
-   into DIMENSIONS groups and a set is the point of its counts per group.  The
-   sum of the smaller coordinates of two points bounds the sets' overlap, and
-   that of two leaves' upper corners bounds the overlap of all their pairs.
-4. Pairs that pass the bounds are verified on the n-grams themselves, except
-   where both are connected already.
-
-The leaves of a larger region are dealt into blocks of bounded size, and each
-pair of blocks is compared in a task of its own, so no task ever holds more.
+   groups' hashes brings all pairs that can link together: all sets that own
+   one hash are in the star of the smallest of them.
+3. N-grams are hashed into DIMENSIONS groups and a set is the point of its
+   counts per group.  The distance of two points is at most the number of
+   n-grams in which the sets differ, so most pairs of a star are ruled out
+   without their texts.  What the others connect is a region; sets that merely share
+   a passage are in none and go no further.
+4. Pairs of a region are verified on the n-grams themselves, except where both
+   are connected already.  Upper corners of the counts of LEAF_ROWS sets
+   rule out many at once.
+
+Larger stars and regions are dealt into blocks of bounded size, and each
+pair of blocks is compared apart, so no task ever holds more.
 """
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left
 from hashlib import blake2b
 
@@ -38,7 +39,8 @@ from shelfline.operators.graph import connected_components, stored
 DIMENSIONS = 64
 LEAF_ROWS = 512
 LEAF_NGRAMS = 1 << 19
-BLOCK_NGRAMS = 1 << 21
+BLOCK_NGRAMS = 1 << 20
+BLOCK_POINTS = 1 << 13
 HELD_KEYS = 1 << 20
 KEY_BYTES = 6
 LINKS = "a bigint, b bigint"
@@ -103,59 +105,49 @@ def _tile(ngrams: np.ndarray) -> int:
     return sum(int(c) << 16 * k for k, c in enumerate(np.minimum(np.diff(cuts, prepend=0), 32767)))
 
 
+def _point(ngrams: np.ndarray) -> bytes:
+    """The set's counts per group.  Counts beyond a byte are cut to it, which brings points nearer and loses no pair."""
+    return np.minimum(np.bincount((ngrams >> np.uint64(58)).astype(np.int64), minlength=DIMENSIONS), 255).astype(np.uint8).tobytes()
+
+
 def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: its set's size, digest and tile, and the agreement keys.
+    """Per document: its set's size, digest, tile and point, and the agreement keys.
 
     Of equal sets in one batch only the first carries keys.  Further bigint columns come along.
     """
     def sketch(batches):
         agreement = Agreement(percent)
         for batch in pieces(batches):
-            sizes, digests, tiles, keys, seen = [], [], [], [], set()
+            sizes, digests, tiles, points, keys, seen = [], [], [], [], [], set()
             for ngrams in ngram_sets(batch.column(1), size):
                 sizes.append(len(ngrams))
                 digests.append(_digest(ngrams) if len(ngrams) else None)
                 tiles.append(_tile(ngrams))
-                keys.append(agreement.keys(ngrams) if len(ngrams) and digests[-1] not in seen else ngrams[:0])
+                new = len(ngrams) and digests[-1] not in seen
+                points.append(_point(ngrams) if new else None)
+                keys.append(agreement.keys(ngrams) if new else ngrams[:0])
                 seen.add(digests[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(tiles, pa.int64()),
-                 pa.array([k.tobytes() for k in keys], pa.binary()), *batch.columns[2:]],
-                ["doc_id", "n_shingles", "digest", "tile", "keys", *batch.schema.names[2:]])
+                 pa.array(points, pa.binary()), pa.array([k.tobytes() for k in keys], pa.binary()), *batch.columns[2:]],
+                ["doc_id", "n_shingles", "digest", "tile", "point", "keys", *batch.schema.names[2:]])
 
     kept = "".join(f", {c} bigint" for c in documents.columns[2:])
-    return documents.mapInArrow(released(sketch), f"doc_id bigint, n_shingles bigint, digest bigint, tile bigint, keys binary{kept}")
-
-
-def _meet(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, one owner of each, and the distinct pairs that link it with the key's other owners."""
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], owners[order]
-    new = np.diff(keys, prepend=~keys[:1]) != 0
-    starts, again = np.flatnonzero(new), np.flatnonzero(~new)
-    pairs = np.stack([owners[starts[np.searchsorted(starts, again, "right") - 1]], owners[again]], 1)
-    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-    fresh = np.ones(len(pairs), bool)
-    fresh[1:] = (pairs[1:] != pairs[:-1]).any(1)
-    return keys[starts], owners[starts], pairs[fresh]
+    return documents.mapInArrow(released(sketch), f"doc_id bigint, n_shingles bigint, digest bigint, tile bigint, point binary, keys binary{kept}")
 
 
 def _deal(parts: int):
-    """Rows (digest, keys) to rows (part, keys, owners, pairs): all keys of one range of values have the same part.
-
-    A key leaves each block of HELD_KEYS once, however many sets own it, so a common key makes no part large.
-    """
+    """Rows (digest, keys) to rows (part, keys, owners): all keys of one range of values have the same part."""
     def block(keys, owners):
-        keys, owners, pairs = _meet(np.concatenate(keys), np.concatenate(owners))
+        keys, owners = np.concatenate(keys), np.concatenate(owners)
+        order = np.argsort(keys)
+        keys, owners = keys[order], owners[order]
         cuts = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
         cuts = np.concatenate([[0], cuts, [len(keys)]])
         low = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-        rows = [(p, low[a:b].tobytes(), owners[a:b].tobytes(), b"") for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-        if len(pairs):
-            rows.append((int(owners[0] % parts), b"", b"", pairs.tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
-                                          ["part", "keys", "owners", "pairs"])
+        rows = [(p, low[a:b].tobytes(), owners[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                          ["part", "keys", "owners"])
 
     def deal(batches):
         keys, owners, held = [], [], 0
@@ -173,47 +165,125 @@ def _deal(parts: int):
     return deal
 
 
-def _matched(batches):
-    """Rows (part, keys, owners, pairs) in order of parts to the pairs of sets that share a key; one part is held at a time."""
+def _stars(batches):
+    """Rows (part, keys, owners) in order of parts to (star, digest) for all owners of a key that several sets have.
+
+    The star is the smallest owner, so keys with the same owners make the same rows.  One part is held at a time.
+    """
+    def shared(keys, owners):
+        same = keys[1:] == keys[:-1]
+        several = (np.append(same, False) | np.append(False, same))[:len(keys)]
+        return keys[several], owners[several]
+
     def solve(keys, owners):
         low = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, KEY_BYTES)
         whole = np.zeros((len(low), 8), np.uint8)
         whole[:, :KEY_BYTES] = low
-        return links(_meet(whole.view("<u8").ravel(), np.frombuffer(b"".join(owners), np.int64))[2])
-
-    def links(pairs):
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, k]) for k in (0, 1)], ["a", "b"])
+        keys, owners = whole.view("<u8").ravel(), np.frombuffer(b"".join(owners), np.int64)
+        order = np.argsort(keys)
+        keys, owners = shared(keys[order], owners[order])
+        order = np.lexsort((owners, keys))
+        keys, owners = keys[order], owners[order]
+        new = (np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(owners, prepend=~owners[:1]) != 0)
+        keys, owners = shared(keys[new], owners[new])
+        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+        first = np.repeat(np.minimum.reduceat(owners, starts), np.diff(starts, append=len(keys))) if len(keys) else owners
+        order = np.lexsort((owners, first))
+        first, owners = first[order], owners[order]
+        new = (np.diff(first, prepend=~first[:1]) != 0) | (np.diff(owners, prepend=~owners[:1]) != 0)
+        return pa.RecordBatch.from_arrays([pa.array(first[new]), pa.array(owners[new])], ["star", "digest"])
 
     part, keys, owners = None, [], []
     for batch in batches:
-        for k in range(batch.num_rows):
-            own, key, owner, pairs = (column[k].as_py() for column in batch.columns)
+        for own, key, owner in zip(*(column.to_pylist() for column in batch.columns)):
             if own != part and keys:
                 yield solve(keys, owners)
                 keys, owners = [], []
             part = own
-            if pairs:
-                yield links(np.frombuffer(pairs, np.int64).reshape(-1, 2))
-            else:
-                keys.append(key)
-                owners.append(owner)
+            keys.append(key)
+            owners.append(owner)
     if keys:
         yield solve(keys, owners)
 
 
-def _regions(sketches: DataFrame) -> DataFrame:
-    """(node, component) of the sets that share an agreement key with another set.
+def _in_blocks(rows: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
+    """``rows`` with low, high and block: a row for each pair of blocks of its group that it takes part in.
 
-    Keys travel as blocks of bytes, dealt into as many ranges as keep each small.  Only their lower
-    KEY_BYTES bytes are compared: two keys taken for one make a region larger, and no link is lost.
+    A group of a weight up to ``most`` is one block.
     """
-    keyed = sketches.where("octet_length(keys) > 0").select("digest", "keys")
-    parts = 1 + (keyed.agg(F.sum(F.octet_length("keys").cast("bigint"))).first()[0] or 0) // (8 * HELD_KEYS)
-    dealt = keyed.mapInArrow(released(_deal(parts)), "part int, keys binary, owners binary, pairs binary")
-    return connected_components(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(released(_matched), LINKS))
+    large = rows.groupBy(group).agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    return rows.join(large, group, "left").withColumn("block", F.pmod(F.xxhash64("digest"), blocks).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "other")
+
 
+def _near_points(percent: int):
+    """Rows (star, low, high, block, n_shingles, digest, point), those of a pair of blocks together in order of size.
+
+    Returns pairs of sets whose points leave room for a link, enough of them to connect all such pairs.
+    """
+    def connect(block, sizes, digests, points, across):
+        count, found = len(sizes), []
+        root, ends = np.arange(count), np.searchsorted(sizes, sizes * 100 // percent, "right")
+        for i in range(count - 1):
+            rest = i + 1 + np.flatnonzero(root[i + 1:ends[i]] != root[i])
+            if across:
+                rest = rest[block[rest] != block[i]]
+            if len(rest):
+                apart = np.abs(points[rest] - points[i]).sum(1, dtype=np.int64)
+                for j in rest[(100 + percent) * apart <= (100 - percent) * (sizes[rest] + sizes[i])]:
+                    if root[j] != root[i]:
+                        found.append((digests[i], digests[j]))
+                        root[root == root[j]] = root[i]
+        return found
 
-class _Leaf:
+    def solve(numbers, points):
+        cuts = np.flatnonzero(np.append(True, (numbers[1:, :3] != numbers[:-1, :3]).any(1)))
+        found = []
+        for a, b in zip(cuts, np.append(cuts[1:], len(numbers))):
+            if b - a > 1:
+                found += connect(*numbers[a:b, 3:].T, points[a:b], numbers[a, 1] != numbers[a, 2])
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    def compare(batches):
+        numbers, points = np.zeros((0, 6), np.int64), np.zeros((0, DIMENSIONS), np.int16)
+        for batch in batches:
+            own = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(6)], 1)
+            numbers = np.concatenate([numbers, own])
+            points = np.concatenate([points, np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint8).reshape(-1, DIMENSIONS).astype(np.int16)])
+            last = len(numbers) and int(np.argmax((numbers[:, :3] == numbers[-1, :3]).all(1)))
+            if last:
+                yield solve(numbers[:last], points[:last])
+                numbers, points = numbers[last:], points[last:]
+        if len(numbers):
+            yield solve(numbers, points)
+
+    return compare
+
+
+def _regions(sketches: DataFrame, percent: int) -> DataFrame:
+    """(region, digest, row_key, n_shingles, tile) of the sets that may link with another, those that may link in one region.
+
+    Keys travel as blocks of bytes, dealt into as many ranges as keep each small.  Only their lower
+    KEY_BYTES bytes are compared: two keys taken for one make a star larger, and no link is lost.
+    """
+    keyed = sketches.where("octet_length(keys) > 0")
+    parts = 1 + (keyed.agg(F.sum(F.octet_length("keys").cast("bigint"))).first()[0] or 0) // (8 * HELD_KEYS)
+    dealt = keyed.select("digest", "keys").mapInArrow(released(_deal(parts)), "part int, keys binary, owners binary")
+    stars = stored(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(released(_stars), "star bigint, digest bigint")
+                   .distinct(), "stars")
+    first = keyed.groupBy("digest").agg(F.min(F.struct("row_key", "n_shingles", "tile", "point")).alias("first"))
+    members = stored(first.join(stars.select("digest").distinct(), "digest").select("digest", "first.*"), "members")
+    key = ["star", "low", "high"]
+    pairs = _in_blocks(stars, "star", F.lit(1), BLOCK_POINTS).join(members, "digest") \
+        .select(*key, "block", "n_shingles", "digest", "point").repartition(*key).sortWithinPartitions(*key, "n_shingles")
+    regions = stored(connected_components(pairs.mapInArrow(released(_near_points(percent)), LINKS))
+                     .select(F.col("node").alias("digest"), F.col("component").alias("region")), "regions")
+    return members.drop("point").join(regions, "digest")
+
+
+class _Sets:
     """Sets with their count vectors; ``links`` finds a spanning part of the links among them."""
 
     def __init__(self, digests: list[int], sets: list[np.ndarray], percent: int):
@@ -223,28 +293,20 @@ class _Leaf:
         cuts = [np.searchsorted(s, edges) for s in sets]
         self.counts = np.diff(np.array(cuts), prepend=0, append=self.sizes[:, None], axis=1).astype(np.int32)
 
-    def links(self, leaf=None, side=None, known=()) -> list[tuple[int, int]]:
-        """Links between sets that ``known`` links and those found before don't connect yet.
+    def links(self, leaf: np.ndarray, side: np.ndarray | None = None) -> list[tuple[int, int]]:
+        """Links between sets that those found before don't connect yet.
 
-        With ``leaf``, each set's leaf, only sets of different leaves are compared; with ``side``, only those of
-        different sides.
+        ``leaf`` is each set's leaf, in ascending order.  With ``side``, only sets of different sides are compared.
         """
         count, found = len(self.sets), []
         starts = np.concatenate([[0], np.cumsum(self.sizes)])
         _, ids = np.unique(np.concatenate(self.sets), return_inverse=True)
         root, own = np.arange(count), np.zeros(len(ids), bool)
-        number = {digest: k for k, digest in enumerate(self.digests)} if known else {}
-        for a, b in known:
-            root[root == root[number[b]]] = root[number[a]]
-        if leaf is not None:
-            firsts = np.flatnonzero(np.diff(leaf, prepend=-1))
-            corners, lows = np.maximum.reduceat(self.counts, firsts), np.minimum.reduceat(self.sizes, firsts)
+        firsts = np.flatnonzero(np.diff(leaf, prepend=-1))
+        corners, lows = np.maximum.reduceat(self.counts, firsts), np.minimum.reduceat(self.sizes, firsts)
         for i in range(count - 1):
             rest = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
-            if leaf is not None and len(rest):
-                near = self._near(corners, lows, i)
-                near[leaf[i]] = False
-                rest = rest[near[leaf[rest]]]
+            rest = rest[self._near(corners, lows, i)[leaf[rest]]]
             if side is not None:
                 rest = rest[side[rest] != side[i]]
             rest = rest[self._near(self.counts[rest], self.sizes[rest], i)]
@@ -267,89 +329,40 @@ class _Leaf:
         return (100 + self.percent) * most >= self.percent * (sizes + self.sizes[i])
 
 
-def _blocks(batches, size: int):
-    """Rows (region, text) in order of regions, as leaves; equal sets count once."""
-    region, digests, sets, held = None, [], [], 0
-    for batch in pieces(batches):
-        for r, ngrams in zip(batch.column(0).to_pylist(), ngram_sets(batch.column(1), size)):
-            digest = _digest(ngrams)
-            if digests and (r != region or len(sets) >= LEAF_ROWS or held >= LEAF_NGRAMS):
-                yield region, digests, sets
-                digests, sets, held = [], [], 0
-            if digests and digests[-1] == digest:
-                continue
-            region = r
-            digests.append(digest)
-            sets.append(ngrams)
-            held += len(sets[-1])
-    if digests:
-        yield region, digests, sets
-
-
-LEAVES = "region bigint, leaf string, digests array<bigint>, sizes array<int>, ngrams binary"
-
-
-def _pack(size: int, percent: int):
-    """The links inside each leaf, and the leaves themselves where their region may reach beyond."""
-    def pack(batches):
-        waiting, first, name = None, True, os.urandom(12).hex()
-
-        def row(k, leaf, whole):
-            a, b = zip(*leaf[3]) if leaf[3] else ((), ())
-            kept = [] if whole else [leaf]
-            return pa.RecordBatch.from_pylist([{
-                "region": leaf[0], "leaf": f"{name}-{k}", "a": list(a), "b": list(b),
-                "digests": leaf[1] if kept else None, "sizes": [len(x) for x in leaf[2]] if kept else None,
-                "ngrams": np.concatenate(leaf[2]).tobytes() if kept else None}], schema=SCHEMA)
-
-        number = 0
-        for region, digests, sets in _blocks(batches, size):
-            found = _Leaf(digests, sets, percent).links() if len(sets) > 1 else []
-            if waiting:
-                yield row(number, waiting, not first and waiting[0] != region and not waiting[4])
-                number += 1
-                first = False
-            waiting = (region, digests, sets, found, bool(waiting) and waiting[0] == region)
-        if waiting:
-            yield row(number, waiting, False)
-
-    SCHEMA = pa.schema([("region", pa.int64()), ("leaf", pa.string()), ("digests", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
-                        ("ngrams", pa.binary()), ("a", pa.list_(pa.int64())), ("b", pa.list_(pa.int64()))])
-    return pack
-
-
-def _across(percent: int):
-    """Links between leaves: rows (region, low, high, block, digests, sizes, ngrams, a, b), those of a pair of blocks together."""
-    def solve(key, rows):
-        digests = [d for row in rows for d in row[1]]
-        sets = [x for row in rows for x in np.split(np.frombuffer(row[3], np.uint64), np.cumsum(row[2])[:-1])]
-        counts = [len(row[1]) for row in rows]
-        side = None if key[1] == key[2] else np.repeat([row[0] for row in rows], counts)
-        known = [link for row in rows for link in zip(row[4], row[5])]
-        found = _Leaf(digests, sets, percent).links(np.repeat(np.arange(len(rows)), counts), side, known)
+def _compared(size: int, percent: int):
+    """Rows (region, low, high, block, text), those of a pair of blocks together and similar counts near each other, to their links.
+
+    One pair of blocks is held at a time; equal sets count once.
+    """
+    def solve(key, blocks, digests, sets):
+        held = np.cumsum([len(s) for s in sets]) // LEAF_NGRAMS + np.arange(len(sets)) // LEAF_ROWS
+        side = None if key[1] == key[2] else np.array(blocks)
+        found = _Sets(digests, sets, percent).links(np.cumsum(np.diff(held, prepend=0) > 0), side)
         return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def compare(batches):
-        key, rows = None, []
-        for batch in batches:
-            for k in range(batch.num_rows):
-                *own, = (column[k].as_py() for column in batch.columns)
-                if own[:3] != key:
-                    if len(rows) > 1:
-                        yield solve(key, rows)
-                    key, rows = own[:3], []
-                rows.append(own[3:])
-        if len(rows) > 1:
-            yield solve(key, rows)
+        key, blocks, digests, sets = None, [], [], []
+        for batch in pieces(batches, 4):
+            keys = zip(*(batch.column(k).to_pylist() for k in range(3)))
+            for own, block, ngrams in zip(keys, batch.column(3).to_pylist(), ngram_sets(batch.column(4), size)):
+                if own != key:
+                    if len(sets) > 1:
+                        yield solve(key, blocks, digests, sets)
+                    key, blocks, digests, sets = own, [], [], []
+                digest = _digest(ngrams)
+                if not digests or digests[-1] != digest:
+                    blocks.append(block)
+                    digests.append(digest)
+                    sets.append(ngrams)
+        if len(sets) > 1:
+            yield solve(key, blocks, digests, sets)
 
     return compare
 
 
 def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b): links between different sets, enough of them to connect all that are linked."""
-    regions = stored(_regions(sketches).select(F.col("node").alias("digest"), F.col("component").alias("region")), "regions")
-    first = sketches.where("octet_length(keys) > 0").groupBy("digest").agg(F.min(F.struct("row_key", "n_shingles", "tile")).alias("first"))
-    members = stored(first.join(regions, "digest").select("region", "first.*", "digest"), "members")
+    members = stored(_regions(sketches, percent), "region_members")
     wanted = membership(members.select("row_key"))
 
     def needed(batches):
@@ -358,20 +371,10 @@ def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -
 
     # Texts are shuffled, not their n-grams: they compress to a fraction of the size.
     texts = documents.select("row_key", "text").mapInArrow(released(needed), "row_key bigint, text string")
-    sets = stored(texts.join(members, "row_key").drop("row_key"), "sets")
-    order = ["region", "n_shingles", "tile", "digest"]
-    leaves = stored(sets.repartitionByRange(*order).sortWithinPartitions(*order).select("region", "text")
-                    .mapInArrow(released(_pack(size, percent)), f"{LEAVES}, a array<bigint>, b array<bigint>"), "leaves")
-    inside = leaves.select(F.explode(F.arrays_zip("a", "b")).alias("x")).select("x.a", "x.b")
-    open_ = leaves.where("ngrams is not null")
-    large = stored(open_.groupBy("region").agg(F.count("*").alias("n"), F.ceil(F.sum(F.octet_length("ngrams")) / (8 * BLOCK_NGRAMS)).cast("int").alias("blocks"))
-                   .where("n > 1").drop("n"), "large_regions")
+    dealt = _in_blocks(members, "region", F.col("n_shingles"), BLOCK_NGRAMS)
     key = ["region", "low", "high"]
-    pairs = open_.join(large, "region").withColumn("block", F.pmod(F.xxhash64("leaf"), F.col("blocks")).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "block", "digests", "sizes", "ngrams", "a", "b")
-    return inside.unionByName(pairs.repartition(*key).sortWithinPartitions(*key).mapInArrow(released(_across(percent)), LINKS))
+    return texts.join(dealt, "row_key").repartition(*key).sortWithinPartitions(*key, "n_shingles", "tile", "digest") \
+        .select(*key, "block", "text").mapInArrow(released(_compared(size, percent)), LINKS)
 
 
 def _grouped(documents: DataFrame, size: int, percent: int, row: Column) -> DataFrame:
@@ -386,7 +389,7 @@ def _grouped(documents: DataFrame, size: int, percent: int, row: Column) -> Data
     groups = named.where("component is not null").groupBy("component").agg(F.min("first").alias("smallest"))
     names = stored(named.join(groups, "component", "left").where("copies > 1 or component is not null")
                    .select("digest", F.coalesce("smallest", "first").alias("first")), "names")
-    return sketches.drop("row_key", "tile", "keys").join(names, "digest", "left")
+    return sketches.drop("row_key", "tile", "point", "keys").join(names, "digest", "left")
 
 
 def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -93,6 +93,15 @@ def test_leaves_and_blocks_find_the_same_components(documents, monkeypatch):
     assert sorted(map(tuple, ngram_join.ngram_components(documents).collect()), key=str) == whole
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark):
+    passage = prose(60)
+    texts = [f"{prose(70)} {passage} {prose(70)}" for _ in range(150)]
+    texts.append(edited(texts[0], 1))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    sketches = ngram_join.stored(ngram_join._sketches(rows.select("doc_id", "text", "row_key"), 5, 80), "sketches")
+    assert {r.row_key for r in ngram_join._regions(sketches, 80).collect()} == {r.row_key for r in rows.where("doc_id in (0, 150)").collect()}
+
+
 @pytest.mark.parametrize("runs", [4096, 1])
 def test_repeated_bytes_equal_counting_every_window(documents, rows, monkeypatch, runs):
     monkeypatch.setattr(repeats, "ARRAY_RUNS", runs)
