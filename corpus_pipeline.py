@@ -35,8 +35,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by similar five-word shingles, the one with the smallest doc_id; other texts under the same id stay."""
     others = stored(ngram_join.near_duplicates(docs), "near_duplicates")
-    same = docs["doc_id"].eqNullSafe(others["doc_id"]) & (F.xxhash64(docs["text"]) == others["text_key"])
-    return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    # Repeated rows are removed where the join has dealt them, so that texts are shuffled once.
+    key = ["text_key", "row_key"]
+    keyed = docs.withColumn("text_key", F.xxhash64("text")).withColumn("row_key", F.xxhash64("doc_id", "text_key"))
+    others = others.select("text_key", F.xxhash64("doc_id", "text_key").alias("row_key"))
+    return keyed.join(others, key, "left_anti").dropDuplicates([*key, "doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

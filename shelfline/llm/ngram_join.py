@@ -9,10 +9,11 @@ percentage.  The join is exact and works in these steps:
    more groups than that, they agree on a whole group, so an equi-join on the
    groups' hashes brings all pairs that can link together: all sets that own
    one hash are in the star of the smallest of them.
-3. N-grams are hashed into DIMENSIONS groups and a set is the point of its
+3. N-grams are hashed into groups and a set is the point of its
    counts per group.  The distance of two points is at most the number of
    n-grams in which the sets differ, so most pairs of a star are ruled out
-   without their texts.  What the others connect is a region; sets that merely share
+   without their texts.  Larger sets have more groups: in groups of many n-grams
+   the counts of unrelated sets are alike.  What the others connect is a region; sets that merely share
    a passage are in none and go no further.
 4. Pairs of a region are verified on the n-grams themselves, except where both
    are connected already.  Upper corners of the counts of LEAF_ROWS sets
@@ -37,10 +38,13 @@ from shelfline.llm.membership import membership, possible
 from shelfline.operators.graph import connected_components, stored
 
 DIMENSIONS = 64
+MOST_DIMENSIONS = 4096
+GROUP_NGRAMS = 4
 LEAF_ROWS = 512
 LEAF_NGRAMS = 1 << 19
 BLOCK_NGRAMS = 1 << 20
 BLOCK_POINTS = 1 << 13
+POINT_NGRAMS = 1 << 10
 HELD_KEYS = 1 << 20
 KEY_BYTES = 6
 LINKS = "a bigint, b bigint"
@@ -106,8 +110,15 @@ def _tile(ngrams: np.ndarray) -> int:
 
 
 def _point(ngrams: np.ndarray) -> bytes:
-    """The set's counts per group.  Counts beyond a byte are cut to it, which brings points nearer and loses no pair."""
-    return np.minimum(np.bincount((ngrams >> np.uint64(58)).astype(np.int64), minlength=DIMENSIONS), 255).astype(np.uint8).tobytes()
+    """The set's counts in DIMENSIONS groups, each cut in halves until it has GROUP_NGRAMS n-grams on average or there are MOST_DIMENSIONS.
+
+    Counts beyond a byte are cut to it, which brings points nearer and loses no pair.
+    """
+    groups = DIMENSIONS
+    while groups * GROUP_NGRAMS < len(ngrams) and groups < MOST_DIMENSIONS:
+        groups *= 2
+    own = (ngrams >> np.uint64(65 - groups.bit_length())).astype(np.int64)
+    return np.minimum(np.bincount(own, minlength=groups), 255).astype(np.uint8).tobytes()
 
 
 def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -222,20 +233,25 @@ def _near_points(percent: int):
     """Rows (star, low, high, block, n_shingles, digest, point), those of a pair of blocks together in order of size.
 
     Returns pairs of sets whose points leave room for a link, enough of them to connect all such pairs.
+    Points of different sizes are compared in the groups of the smaller one.
     """
     def connect(block, sizes, digests, points, across):
         count, found = len(sizes), []
         root, ends = np.arange(count), np.searchsorted(sizes, sizes * 100 // percent, "right")
-        for i in range(count - 1):
-            rest = i + 1 + np.flatnonzero(root[i + 1:ends[i]] != root[i])
-            if across:
-                rest = rest[block[rest] != block[i]]
-            if len(rest):
-                apart = np.abs(points[rest] - points[i]).sum(1, dtype=np.int64)
-                for j in rest[(100 + percent) * apart <= (100 - percent) * (sizes[rest] + sizes[i])]:
-                    if root[j] != root[i]:
-                        found.append((digests[i], digests[j]))
-                        root[root == root[j]] = root[i]
+        groups = np.array([len(p) for p in points])
+        for first in np.flatnonzero(np.diff(groups, prepend=0)):
+            last = np.searchsorted(groups, groups[first], "right")
+            counts = np.stack([p.reshape(groups[first], -1).sum(1, dtype=np.int16) for p in points[first:ends[last - 1]]])
+            for i in range(first, last):
+                rest = i + 1 + np.flatnonzero(root[i + 1:ends[i]] != root[i])
+                if across:
+                    rest = rest[block[rest] != block[i]]
+                if len(rest):
+                    apart = np.abs(counts[rest - first] - counts[i - first]).sum(1, dtype=np.int64)
+                    for j in rest[(100 + percent) * apart <= (100 - percent) * (sizes[rest] + sizes[i])]:
+                        if root[j] != root[i]:
+                            found.append((digests[i], digests[j]))
+                            root[root == root[j]] = root[i]
         return found
 
     def solve(numbers, points):
@@ -247,11 +263,11 @@ def _near_points(percent: int):
         return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def compare(batches):
-        numbers, points = np.zeros((0, 6), np.int64), np.zeros((0, DIMENSIONS), np.int16)
+        numbers, points = np.zeros((0, 6), np.int64), []
         for batch in batches:
             own = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(6)], 1)
             numbers = np.concatenate([numbers, own])
-            points = np.concatenate([points, np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint8).reshape(-1, DIMENSIONS).astype(np.int16)])
+            points += [np.frombuffer(p, np.uint8) for p in batch.column(6).to_pylist()]
             last = len(numbers) and int(np.argmax((numbers[:, :3] == numbers[-1, :3]).all(1)))
             if last:
                 yield solve(numbers[:last], points[:last])
@@ -276,7 +292,10 @@ def _regions(sketches: DataFrame, percent: int) -> DataFrame:
     first = keyed.groupBy("digest").agg(F.min(F.struct("row_key", "n_shingles", "tile", "point")).alias("first"))
     members = stored(first.join(stars.select("digest").distinct(), "digest").select("digest", "first.*"), "members")
     key = ["star", "low", "high"]
-    pairs = _in_blocks(stars, "star", F.lit(1), BLOCK_POINTS).join(members, "digest") \
+    sized = stars.join(members.select("digest", "n_shingles"), "digest")
+    # A point takes at most half a byte for each n-gram, so blocks of long sets have fewer of them.
+    weight = F.least(F.greatest("n_shingles", F.lit(POINT_NGRAMS)), F.lit(2 * MOST_DIMENSIONS))
+    pairs = _in_blocks(sized, "star", weight, BLOCK_POINTS * POINT_NGRAMS).join(members.select("digest", "point"), "digest") \
         .select(*key, "block", "n_shingles", "digest", "point").repartition(*key).sortWithinPartitions(*key, "n_shingles")
     regions = stored(connected_components(pairs.mapInArrow(released(_near_points(percent)), LINKS))
                      .select(F.col("node").alias("digest"), F.col("component").alias("region")), "regions")

@@ -7,6 +7,7 @@ import time
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,26 @@ def test_texts_that_only_share_a_passage_are_not_compared(spark):
     assert {r.row_key for r in ngram_join._regions(sketches, 80).collect()} == {r.row_key for r in rows.where("doc_id in (0, 150)").collect()}
 
 
+def test_long_texts_that_only_share_a_passage_are_not_compared(spark):
+    passage = prose(2500)
+    texts = [f"{prose(1200 + 20 * k)} {passage} {prose(1200)}" for k in range(20)]
+    texts += [edited(texts[0], 9), edited(texts[12], 50) + prose(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    sketches = ngram_join.stored(ngram_join._sketches(rows.select("doc_id", "text", "row_key"), 5, 80), "sketches")
+    regions = ngram_join._regions(sketches, 80).join(rows, "row_key").groupBy("region").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    assert sorted(r.ids for r in regions.collect()) == [[0, 20], [12, 21]]
+
+
+def test_points_of_any_size_are_no_farther_apart_than_their_sets():
+    draw = np.random.default_rng(5)
+    for size in (200, 250, 1000, 4000, 20_000):
+        one = np.sort(draw.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+        other = np.sort(np.concatenate([one[size // 20:], draw.integers(0, 1 << 63, size // 8, dtype=np.uint64)]))
+        batch = pa.RecordBatch.from_arrays([pa.array([0, 0])] * 4 + [pa.array([len(one), len(other)]), pa.array([1, 2]),
+                                           pa.array([ngram_join._point(one), ngram_join._point(other)])], names=list("abcdefg"))
+        assert [b.to_pylist() for b in ngram_join._near_points(80)([batch])] == [[{"a": 1, "b": 2}]]
+
+
 @pytest.mark.parametrize("runs", [4096, 1])
 def test_repeated_bytes_equal_counting_every_window(documents, rows, monkeypatch, runs):
     monkeypatch.setattr(repeats, "ARRAY_RUNS", runs)
