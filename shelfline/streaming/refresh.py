@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.scalars import FEED_SITE
 from shelfline.operators import merge
-from shelfline.operators.listings import LISTING_KEY, PAGE_KEY, intact_pages, listing_status, parse_pages
+from shelfline.operators.listings import LISTING_KEY, PAGE_KEY, listing_status, parse_pages
 from shelfline.operators.staging import refresh_rejects, staged_rows
 from shelfline.sources import sinks
 from shelfline.sources.tables import CATALOG, ITEM_PAGES, column_names
@@ -48,7 +48,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, start_cata
     touched = spark.read.parquet(write_batch(known, pages_dir, batch_id)).select(*LISTING_KEY).distinct()
 
     facts = read_batches(spark, pages_dir, batch_id, inclusive=True).drop("body").join(touched, LISTING_KEY, "left_semi")
-    intact = listing_status(facts).where("intact").select(*LISTING_KEY)
+    intact = listing_status(facts).where("intact").select(*LISTING_KEY, "pages_expected")
     done = read_batches(spark, applied_dir, batch_id, inclusive=False)
     if done is not None:
         intact = intact.join(done, LISTING_KEY, "left_anti")
@@ -58,7 +58,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, start_cata
     states = latest_batch(spark, items_dir, batch_id)
     if steps:
         stored = read_batches(spark, pages_dir, batch_id, inclusive=True, first=steps[0]).where(F.col("step").isin(steps))
-        listed = intact_pages(stored.select(*column_names(ITEM_PAGES)).join(newly, LISTING_KEY, "left_semi"))
+        # Stored pages are distinct and judged already, so their bodies are neither shuffled nor stored again.
+        counted = stored.select(*column_names(ITEM_PAGES)).join(newly, LISTING_KEY).where("page_no between 1 and pages_expected")
+        listed = parse_pages(counted).drop("body", "doc", "pages_expected")
         write_batch(refresh_rejects(stored, listed), rejects_dir, batch_id)
         more = merge.item_states(merge.merge_source(staged_rows(stored, None, listed)))
         states = spark.read.parquet(write_batch(more if states is None else merge.merge_states(states, more), items_dir, batch_id))
