@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import byte_pairs, decontaminate, ngram_join, repeats, toxicity
-from shelfline.llm.labelled import fold, training_sample
+from shelfline.llm.labelled import fold, labelled
 from shelfline.operators.graph import stored
 
 TELLING = 5
@@ -28,8 +28,8 @@ WORD = rf"[{UNSPACED}]{{1,2}}|[a-zA-Z0-9[^\x00-\x7F]&&[^{UNSPACED}]]+"
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below their language's threshold for toxic text; the score is learnt from labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    sample = training_sample(docs, labels, "toxic", fold(3) != 1, toxicity.SAMPLE)
-    return toxicity.toxicity(docs, sample).where("not toxic").select(docs.columns)
+    known = labelled(docs, labels, "toxic", fold(3) != 1)
+    return toxicity.toxicity(docs, known).where("not toxic").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import (byte_pairs, decontaminate, main_text, ngram_join, quality, repeats, token_files, toxicity,
                            vector_forest, web_archive)
+from shelfline.llm.labelled import labelled as labelled_documents
 
 DRAW = random.Random(5)
 VOCABULARY = ["".join(DRAW.choices("abcdeéßñ", k=DRAW.randint(1, 7))) for _ in range(400)]
@@ -324,6 +325,16 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert len(scored) == documents.count() and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark, tmp_path):
+    """Long texts count as well, and no class is cut to a number of rows."""
+    rows = [(k, " ".join(["plain", "dreadful" if k % 2 else "calm"] * 10_001), "en", k % 2) for k in range(60)]
+    known = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, y int")
+    new = spark.createDataFrame([(0, "so calm", None), (1, "so dreadful", None)], "doc_id bigint, text string, lang string")
+    assert [r.toxic for r in toxicity.toxicity(new, known).orderBy("doc_id").collect()] == [False, True]
+    many = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))
+    assert labelled_documents(many, many.select("doc_id", "toxic"), "toxic", F.lit(True)).count() == 12_000
+
+
 def test_quality_on_held_out_texts(spark, documents):
     sample, rest = labelled(spark, "$$$ ||| " * 5)
     rows = quality.quality(rest, sample).collect()
