@@ -23,7 +23,8 @@ from shelfline.llm.hashing import mix, pieces, released, small_batches
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int32(2**31 - 1)
-REMEMBERED = 1 << 19
+#: Different pieces that a task remembers before it starts anew: about 15 MB.
+REMEMBERED = 1 << 16
 MATRIX_BYTES = 1024
 
 
@@ -68,17 +69,12 @@ class PairTable:
         return out.reshape(left.shape)
 
 
-class Codec:
-    """Encodes texts to token ids and decodes ids to bytes."""
+class Encoder:
+    """Encodes texts to token ids."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks, self.split, self.pairs = ranks, regex.compile(pattern).findall, PairTable(ranks)
         self.bytes_ = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self.sizes = np.array([len(t) for t in tokens])
-        self.starts, self.flat = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(tokens), np.uint8)
         self._forget()
 
     def _forget(self) -> None:
@@ -166,6 +162,17 @@ class Codec:
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(places[:, 0] - ends + places[:, 1], places[:, 1])
         return self.ids[at], np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
 
+
+class Decoder:
+    """Decodes token ids to bytes; needs only the tokens, without what encoding looks up."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts, self.flat = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(tokens), np.uint8)
+
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids, and each id's end among them."""
         sizes = self.sizes[ids]
@@ -188,15 +195,15 @@ def _mapped(table: DataFrame, column: str, added: str, kind: str, convert, codec
     return rows.mapInArrow(released(run), f"row {row}, made {kind}").select("row.*", F.col("made").alias(added))
 
 
-def _codec(table: DataFrame, rank_file: str):
-    """A codec per task, until it is not wanted any more; made from ranks that the driver read (one vocabulary, a few MB)."""
+def _codec(table: DataFrame, rank_file: str, kind: type):
+    """An Encoder or Decoder per task, until it is not wanted any more; made from ranks that the driver read (one vocabulary, a few MB)."""
     ranks, made = table.sparkSession.sparkContext.broadcast(read_ranks(rank_file)), []
 
-    def codec(wanted: bool = True) -> Codec | None:
+    def codec(wanted: bool = True) -> Encoder | Decoder | None:
         if not wanted:
             made.clear()
         elif not made:
-            made.append(Codec(ranks.value))
+            made.append(kind(ranks.value))
         return made[0] if made else None
 
     return codec
@@ -207,7 +214,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
 
     There are no special tokens.  A null or empty text has no ids.  Whole texts are encoded, however long.
     """
-    codec = _codec(documents, rank_file)
+    codec = _codec(documents, rank_file, Encoder)
 
     def convert(texts: pa.Array) -> pa.Array:
         ids, offsets = codec().encode(texts.fill_null("").to_pylist())
@@ -219,7 +226,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` with decoded: the bytes that its ids stand for."""
-    codec = _codec(encoded, rank_file)
+    codec = _codec(encoded, rank_file, Decoder)
 
     def convert(column: pa.Array) -> pa.Array:
         rows = column.fill_null(b"").to_pylist()

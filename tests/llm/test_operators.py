@@ -335,6 +335,20 @@ def test_toxicity_is_learnt_from_every_labelled_text(spark, tmp_path):
     assert labelled_documents(many, many.select("doc_id", "toxic"), "toxic", F.lit(True)).count() == 12_000
 
 
+def test_encoder_forgets_pieces_but_not_their_ids(monkeypatch):
+    ranks = byte_pairs.read_ranks(RANKS)
+    texts = [prose(200) for _ in range(30)]
+    whole = byte_pairs.Encoder(ranks).encode(texts)[0]
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 50)
+    small, found = byte_pairs.Encoder(ranks), []
+    for text in texts:
+        found.append(small.encode([text])[0])
+        assert len(small.known) <= 50 + 400
+    assert np.array_equal(np.concatenate(found), whole)
+    assert byte_pairs.Decoder(ranks).decode(whole)[0].tobytes().decode() == "".join(texts)
+    assert not hasattr(byte_pairs.Decoder(ranks), "pairs")
+
+
 def test_quality_on_held_out_texts(spark, documents):
     sample, rest = labelled(spark, "$$$ ||| " * 5)
     rows = quality.quality(rest, sample).collect()
